@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup is broadcast explicitly. Municipality and calendar lookups are a
+# few thousand rows; anything above the bound is left to a shuffle join (or to adaptive
+# execution, which still broadcasts once the measured size is small).
+LOOKUP_ROW_BOUND = 200_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = LOOKUP_ROW_BOUND,
+                      source: DataFrame | None = None) -> DataFrame:
+    """``lookup`` hinted for broadcast when ``source`` (default: the lookup itself) has at most
+    ``max_rows`` rows. Pass the raw table as ``source`` when the lookup is a reduction of it: the
+    count of a Parquet table comes from file footers and costs no scan."""
+    rows = (source if source is not None else lookup).limit(max_rows + 1).count()
+    return F.broadcast(lookup) if rows <= max_rows else lookup
