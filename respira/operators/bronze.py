@@ -73,9 +73,14 @@ def non_null_counts(records: DataFrame, columns, by=None) -> DataFrame:
 
 
 def drop_null_columns(records: DataFrame, keep=()) -> DataFrame:
-    """Drop columns null in every row. Only one aggregated row comes back to the driver."""
+    """Drop columns null in every row; an empty input keeps its schema. Only one aggregated row
+    comes back to the driver."""
     candidates = [n for n in records.columns if n not in keep]
-    counts = non_null_counts(records, candidates).first().asDict()
+    counts = (records.agg(F.count(F.lit(1)).alias("__rows"),
+                          *[F.count(F.col(f"`{n}`")).alias(n) for n in candidates])
+              .first().asDict())
+    if counts["__rows"] == 0:
+        return records
     return records.drop(*[n for n in candidates if counts[n] == 0])
 
 
@@ -117,8 +122,10 @@ def bronze_admissions(admissions_raw: DataFrame, archive_files: DataFrame, root:
     """Bronze admission records of listed archives: standard names, blanks as null, listed counts
     and amounts numeric, all-null columns dropped, lineage and partition columns added."""
     rows = records_of_listed(standardize(admissions_raw), archive_files, root).drop("file_name")
-    rows = coerce_numbers(rows).withColumn("record_no", F.col("SEQUENCIA"))
-    return drop_null_columns(rows, keep=("file_id", "record_no") + PARTITION_COLUMNS)
+    rows = rows.withColumn("record_no", F.col("SEQUENCIA"))
+    # The drop runs before coercion: a column of unreadable numbers is kept, as nulls.
+    rows = drop_null_columns(rows, keep=("file_id", "record_no") + PARTITION_COLUMNS)
+    return coerce_numbers(rows)
 
 
 def bronze_generic_records(other_records: DataFrame, archive_files: DataFrame, root: str) -> DataFrame:
