@@ -240,3 +240,41 @@ SELECT file_id, SEQUENCIA, icd_code, icd_category FROM silver WHERE icd_category
 
 FILTER_STUDY_WINDOW_SQL = "WITH " + SILVER_SQL + """
 SELECT file_id, SEQUENCIA, admit_date FROM study"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Code lookups: each distinct raw value with its cleaned form, for checking the cleaning rules
+# against everything the archives contain.
+
+def age_band_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct (IDADE, COD_IDADE) pair with its age band."""
+    return (read_table(spark, folder, "admissions_raw").select("IDADE", "COD_IDADE").distinct()
+            .withColumn("faixa_etaria", c.age_band(F.col("IDADE"), F.col("COD_IDADE"))))
+
+
+def decode_sex_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct sex code with its label."""
+    codes = read_table(spark, folder, "admissions_raw").select("SEXO").distinct()
+    # Column names resolve case-insensitively, so the label is added in the same select rather
+    # than with withColumn, which would replace the raw code.
+    return codes.select(F.col("SEXO"), c.decode_sex(F.col("SEXO")).alias("sexo"))
+
+
+def normalize_icd_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct non-null principal diagnosis with its canonical code and category."""
+    raw = (read_table(spark, folder, "admissions_raw").select(F.col("DIAG_PRINC").alias("raw"))
+           .filter(F.col("raw").isNotNull()).distinct())
+    code = c.icd_code(F.col("raw"))
+    return raw.select("raw", code.alias("icd_code"), c.icd_category(code).alias("icd_category"))
+
+
+AGE_BAND_SQL = f"""
+SELECT IDADE, COD_IDADE, {age_band_sql('IDADE', 'COD_IDADE')} AS faixa_etaria
+FROM (SELECT DISTINCT IDADE, COD_IDADE FROM admissions_raw)"""
+
+DECODE_SEX_SQL = f"""
+SELECT SEXO, {sex_sql('SEXO')} AS sexo FROM (SELECT DISTINCT SEXO FROM admissions_raw)"""
+
+NORMALIZE_ICD_SQL = f"""
+SELECT raw, {icd_sql('raw')} AS icd_code, substr({icd_sql('raw')}, 1, 3) AS icd_category
+FROM (SELECT DISTINCT DIAG_PRINC AS raw FROM admissions_raw WHERE DIAG_PRINC IS NOT NULL)"""
