@@ -32,6 +32,9 @@ DIMENSION_KEYS = {
     "dim_faixa_etaria_sexo": "age_sex_key",
 }
 FACT_TABLE = "fato_internacao_hospitalar"
+# Silver columns the star schema is built from.
+FACT_SILVER_COLUMNS = ("admit_date", "municipality_code", "icd_code", "procedure_code",
+                       "faixa_etaria", "sexo", "cost", "stay_days", "death")
 
 
 def date_key(date_col) -> F.Column:
@@ -185,7 +188,7 @@ def gate_report(tables: dict) -> DataFrame:
 # Jobs over the raw tables in a folder.
 
 def _silver(spark, folder):
-    return silver_from_tables(spark, folder)
+    return silver_from_tables(spark, folder, columns=FACT_SILVER_COLUMNS)
 
 
 def _muni(spark, folder):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from respira.operators.joins import bounded_broadcast
-from respira.operators.silver import SILVER_SQL, silver_from_tables, study_admissions
+from respira.operators.silver import SILVER_SQL, silver_from_tables, study_from_tables
 from respira.sources.tables import read_table
 
 PANDEMIC_START = dt.date(2020, 3, 1)
@@ -236,8 +236,9 @@ def late_billing_lag(silver: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Jobs over the raw tables in a folder.
 
-def _study(spark: SparkSession, folder: str) -> DataFrame:
-    return study_admissions(silver_from_tables(spark, folder))
+def _study(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Study admissions with only the Silver columns a report reads."""
+    return study_from_tables(spark, folder, columns=("admit_date",) + columns)
 
 
 def _municipalities(spark, folder):
@@ -249,73 +250,74 @@ def admissions_by_period_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avg_length_of_stay_job(spark: SparkSession, folder: str) -> DataFrame:
-    return avg_length_of_stay(_study(spark, folder))
+    return avg_length_of_stay(_study(spark, folder, "stay_days"))
 
 
 def avg_cost_job(spark: SparkSession, folder: str) -> DataFrame:
-    return avg_cost(_study(spark, folder))
+    return avg_cost(_study(spark, folder, "cost"))
 
 
 def cost_by_state_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cost_by_state_year(_study(spark, folder), _municipalities(spark, folder))
+    return cost_by_state_year(_study(spark, folder, "cost", "municipality_code"), _municipalities(spark, folder))
 
 
 def age_sex_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
-    return age_sex_distribution(_study(spark, folder))
+    return age_sex_distribution(_study(spark, folder, "faixa_etaria", "sexo"))
 
 
 def pandemic_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pandemic_comparison(_study(spark, folder))
+    return pandemic_comparison(_study(spark, folder, "cost", "stay_days"))
 
 
 def pandemic_by_disease_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pandemic_by_disease(_study(spark, folder))
+    return pandemic_by_disease(_study(spark, folder, "icd_category", "respiratory"))
 
 
 def admission_rate_job(spark: SparkSession, folder: str) -> DataFrame:
-    return admission_rate(_study(spark, folder), read_table(spark, folder, "population"))
+    return admission_rate(_study(spark, folder, "municipality_code"), read_table(spark, folder, "population"))
 
 
 def respiratory_admission_rate_job(spark: SparkSession, folder: str) -> DataFrame:
-    return respiratory_admission_rate(_study(spark, folder), _municipalities(spark, folder),
+    return respiratory_admission_rate(_study(spark, folder, "respiratory", "municipality_code"), _municipalities(spark, folder),
                                       read_table(spark, folder, "population"))
 
 
 def admissions_cube_job(spark: SparkSession, folder: str) -> DataFrame:
-    return admissions_cube(_study(spark, folder), _municipalities(spark, folder)).select(
+    return admissions_cube(_study(spark, folder, "icd_category", "faixa_etaria", "sexo", "municipality_code"), _municipalities(spark, folder)).select(
         "icd_category", "faixa_etaria", "sexo", "uf", "level", "admissions")
 
 
 def top_respiratory_diseases_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_respiratory_diseases(_study(spark, folder))
+    return top_respiratory_diseases(_study(spark, folder, "icd_category", "respiratory"))
 
 
 def top_diseases_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_diseases_by_region(_study(spark, folder), _municipalities(spark, folder))
+    return top_diseases_by_region(_study(spark, folder, "icd_category", "respiratory", "municipality_code"), _municipalities(spark, folder))
 
 
 def respiratory_monthly_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return respiratory_monthly_by_region(_study(spark, folder), _municipalities(spark, folder))
+    return respiratory_monthly_by_region(_study(spark, folder, "respiratory", "municipality_code"), _municipalities(spark, folder))
 
 
 def stay_by_age_band_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stay_by_age_band(_study(spark, folder))
+    return stay_by_age_band(_study(spark, folder, "respiratory", "faixa_etaria", "stay_days"))
 
 
 def in_hospital_mortality_job(spark: SparkSession, folder: str) -> DataFrame:
-    return in_hospital_mortality(_study(spark, folder))
+    return in_hospital_mortality(_study(spark, folder, "icd_category", "respiratory", "death"))
 
 
 def approx_distinct_admissions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_admissions(_study(spark, folder))
+    return approx_distinct_admissions(_study(spark, folder, "N_AIH"))
 
 
 def median_stay_by_disease_job(spark: SparkSession, folder: str) -> DataFrame:
-    return median_stay_by_disease(_study(spark, folder))
+    return median_stay_by_disease(_study(spark, folder, "icd_category", "respiratory", "stay_days"))
 
 
 def late_billing_lag_job(spark: SparkSession, folder: str) -> DataFrame:
-    return late_billing_lag(silver_from_tables(spark, folder))
+    return late_billing_lag(silver_from_tables(
+        spark, folder, columns=("admit_date", "ANO_CMPT", "MES_CMPT")))
 
 
 # ---------------------------------------------------------------------------------------------

@@ -27,10 +27,45 @@ SILVER_COLUMNS = ["file_id", "SEQUENCIA", "ARQUIVO_ORIGEM", "admit_date", "disch
                   "faixa_etaria", "sexo", "municipality_code", "procedure_code"]
 
 
-def current_admissions(admissions_raw: DataFrame, listed: DataFrame) -> DataFrame:
-    """Records of listed archives; exact repeats of a (file_id, SEQUENCIA) kept once."""
-    return (admissions_raw.join(listed.select("file_id"), "file_id", "left_semi")
-            .dropDuplicates(RECORD_KEY))
+# Raw columns each Silver column is computed from.
+SILVER_INPUTS = {
+    "ARQUIVO_ORIGEM": ("ARQUIVO_ORIGEM",),
+    "admit_date": ("DT_INTER",),
+    "discharge_date": ("DT_SAIDA",),
+    "stay_days": ("DIAS_PERM",),
+    "cost": ("VAL_TOT",),
+    "death": ("MORTE",),
+    "icd_code": ("DIAG_PRINC",),
+    "icd_category": ("DIAG_PRINC",),
+    "respiratory": ("DIAG_PRINC",),
+    "faixa_etaria": ("IDADE", "COD_IDADE"),
+    "sexo": ("SEXO",),
+    "municipality_code": ("MUNIC_RES",),
+    "procedure_code": ("PROC_REA",),
+    "N_AIH": ("N_AIH",),
+    "ANO_CMPT": ("ANO_CMPT",),
+    "MES_CMPT": ("MES_CMPT",),
+}
+FULL_SILVER = tuple(SILVER_INPUTS)
+
+
+def raw_inputs(columns) -> list[str]:
+    """Raw columns needed to compute the given Silver columns."""
+    return sorted({raw for name in columns for raw in SILVER_INPUTS[name]})
+
+
+def current_admissions(admissions_raw: DataFrame, listed: DataFrame, columns=None) -> DataFrame:
+    """Records of listed archives, each (file_id, SEQUENCIA) once.
+
+    With ``columns`` (raw column names), only those and the key are kept and the repeats are
+    removed with ``distinct()``: rows sharing a key are exact copies, so this equals keying on
+    (file_id, SEQUENCIA), while letting the de-duplication run as a hash aggregate that shuffles
+    only the columns a report needs. Without it every column is kept (``dropDuplicates``).
+    """
+    records = admissions_raw.join(listed.select("file_id"), "file_id", "left_semi")
+    if columns is None:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.select(*RECORD_KEY, *columns).distinct()
 
 
 def silver_types(records: DataFrame) -> DataFrame:
@@ -46,31 +81,35 @@ def silver_types(records: DataFrame) -> DataFrame:
     )
 
 
-def silver_admissions(current: DataFrame) -> DataFrame:
-    """The Silver table. Rows with bad values are kept, with those values null.
-
-    Besides the published columns it carries N_AIH and the billing month, which volume and
-    lag reports need.
-    """
+def _silver_expressions() -> dict:
     code = c.icd_code(F.col("DIAG_PRINC"))
-    return (current
-            .select(
-                "file_id", "SEQUENCIA", "ARQUIVO_ORIGEM",
-                c.yyyymmdd_date(F.col("DT_INTER")).alias("admit_date"),
-                c.yyyymmdd_date(F.col("DT_SAIDA")).alias("discharge_date"),
-                c.whole_number(F.col("DIAS_PERM")).alias("stay_days"),
-                c.money(F.col("VAL_TOT")).alias("cost"),
-                c.death_flag(F.col("MORTE")).alias("death"),
-                code.alias("icd_code"),
-                c.age_band(F.col("IDADE"), F.col("COD_IDADE")).alias("faixa_etaria"),
-                c.decode_sex(F.col("SEXO")).alias("sexo"),
-                c.trimmed_or_null(F.col("MUNIC_RES")).alias("municipality_code"),
-                c.trimmed_or_null(F.col("PROC_REA")).alias("procedure_code"),
-                "N_AIH", "ANO_CMPT", "MES_CMPT",
-            )
-            .withColumn("icd_category", c.icd_category(F.col("icd_code")))
-            .withColumn("respiratory", F.coalesce(c.is_respiratory(F.col("icd_category")),
-                                                  F.lit(False))))
+    category = c.icd_category(code)
+    return {
+        "ARQUIVO_ORIGEM": F.col("ARQUIVO_ORIGEM"),
+        "admit_date": c.yyyymmdd_date(F.col("DT_INTER")),
+        "discharge_date": c.yyyymmdd_date(F.col("DT_SAIDA")),
+        "stay_days": c.whole_number(F.col("DIAS_PERM")),
+        "cost": c.money(F.col("VAL_TOT")),
+        "death": c.death_flag(F.col("MORTE")),
+        "icd_code": code,
+        "icd_category": category,
+        "respiratory": F.coalesce(c.is_respiratory(category), F.lit(False)),
+        "faixa_etaria": c.age_band(F.col("IDADE"), F.col("COD_IDADE")),
+        "sexo": c.decode_sex(F.col("SEXO")),
+        "municipality_code": c.trimmed_or_null(F.col("MUNIC_RES")),
+        "procedure_code": c.trimmed_or_null(F.col("PROC_REA")),
+        "N_AIH": F.col("N_AIH"),
+        "ANO_CMPT": F.col("ANO_CMPT"),
+        "MES_CMPT": F.col("MES_CMPT"),
+    }
+
+
+def silver_admissions(current: DataFrame, columns=FULL_SILVER) -> DataFrame:
+    """The Silver table (or the listed Silver columns of it). Rows with bad values are kept,
+    with those values null. Besides the published columns it carries N_AIH and the billing
+    month, which volume and lag reports need."""
+    exprs = _silver_expressions()
+    return current.select(*RECORD_KEY, *[exprs[name].alias(name) for name in columns])
 
 
 def study_admissions(silver: DataFrame, start: dt.date = STUDY_START,
@@ -84,16 +123,19 @@ def filter_respiratory(silver: DataFrame) -> DataFrame:
     return silver.filter(c.is_respiratory(F.col("icd_category")))
 
 
-def silver_from_tables(spark: SparkSession, folder: str,
-                       root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    """Silver admissions built from the raw tables in ``folder``."""
+def silver_from_tables(spark: SparkSession, folder: str, root: str = DEFAULT_LANDING_ROOT,
+                       columns=FULL_SILVER) -> DataFrame:
+    """Silver admissions (the given columns and the key) built from the raw tables in ``folder``."""
     listed = listed_archives(read_table(spark, folder, "archive_files"), root)
-    return silver_admissions(current_admissions(read_table(spark, folder, "admissions_raw"), listed))
+    current = current_admissions(read_table(spark, folder, "admissions_raw"), listed,
+                                 raw_inputs(columns))
+    return silver_admissions(current, columns)
 
 
-def study_from_tables(spark: SparkSession, folder: str,
-                      root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
-    return study_admissions(silver_from_tables(spark, folder, root))
+def study_from_tables(spark: SparkSession, folder: str, root: str = DEFAULT_LANDING_ROOT,
+                      columns=FULL_SILVER) -> DataFrame:
+    columns = tuple(columns) if "admit_date" in columns else ("admit_date",) + tuple(columns)
+    return study_admissions(silver_from_tables(spark, folder, root, columns))
 
 
 def silver_admissions_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,12 +149,13 @@ def silver_types_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_respiratory_job(spark: SparkSession, folder: str) -> DataFrame:
-    return (filter_respiratory(silver_from_tables(spark, folder))
+    return (filter_respiratory(silver_from_tables(spark, folder, columns=("icd_code", "icd_category")))
             .select("file_id", "SEQUENCIA", "icd_code", "icd_category"))
 
 
 def filter_study_window_job(spark: SparkSession, folder: str) -> DataFrame:
-    return study_from_tables(spark, folder).select("file_id", "SEQUENCIA", "admit_date")
+    return study_from_tables(spark, folder, columns=("admit_date",)).select(
+        "file_id", "SEQUENCIA", "admit_date")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from respira.operators.gold import FACT_COLUMNS, fato_internacao_hospitalar
+from respira.operators.gold import FACT_COLUMNS, FACT_SILVER_COLUMNS, fato_internacao_hospitalar
 from respira.operators.silver import (DEFAULT_LANDING_ROOT, RECORD_KEY, current_admissions,
-                                      silver_admissions)
+                                      raw_inputs, silver_admissions)
 from respira.session import new_output_dir
 from respira.sources import listing as L
 from respira.sources.tables import read_table
@@ -60,7 +60,8 @@ def apply_incremental(spark: SparkSession, target: str, batch: DataFrame, replac
 def fact_for_listing(archive_files: DataFrame, admissions_raw: DataFrame,
                      municipalities: DataFrame, root: str) -> DataFrame:
     listed = L.listed_archives(archive_files, root)
-    silver = silver_admissions(current_admissions(admissions_raw, listed))
+    current = current_admissions(admissions_raw, listed, raw_inputs(FACT_SILVER_COLUMNS))
+    silver = silver_admissions(current, FACT_SILVER_COLUMNS)
     return fato_internacao_hospitalar(silver, municipalities).select(*FACT_COLUMNS)
 
 
