@@ -108,15 +108,17 @@ def files_by_system_job(spark: SparkSession, folder: str) -> DataFrame:
 def expected_monthly_archives(spark: SparkSession, states=STATES, years=STUDY_YEARS,
                               file_type: str = "RD") -> DataFrame:
     """One row per (state, year, month) whose monthly archive should exist, with its name.
-    The calendar is states x years x 12 rows, independent of the data volume."""
-    months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    year_rows = spark.range(years[0], years[1] + 1).select(F.col("id").cast("int").alias("year"))
-    state_rows = spark.createDataFrame([(s,) for s in states], "uf string")
-    grid = state_rows.join(year_rows, how="cross").join(months, how="cross")
+    The calendar is generated from the parameters by exploding sequences (states x years x 12
+    rows), independent of the data volume."""
+    grid = (spark.range(1)
+            .select(F.explode(F.array(*[F.lit(s) for s in states])).alias("uf"))
+            .select("uf", F.explode(F.sequence(F.lit(years[0]), F.lit(years[1]))).alias("year"))
+            .select("uf", "year", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month")))
     expected_name = F.concat(F.lit(file_type), F.col("uf"),
                              F.lpad((F.col("year") % 100).cast("string"), 2, "0"),
                              F.lpad(F.col("month").cast("string"), 2, "0"), F.lit(".DBC"))
-    return grid.withColumn("upper_name", expected_name)
+    return grid.select("uf", F.col("year").cast("int").alias("year"),
+                       F.col("month").cast("int").alias("month"), expected_name.alias("upper_name"))
 
 
 def missing_monthly_files(spark: SparkSession, archive_files: DataFrame, states=STATES,

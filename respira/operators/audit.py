@@ -57,7 +57,8 @@ def uploaded_files(publish_log: DataFrame) -> DataFrame:
 def upload_outcomes(publish_log: DataFrame) -> DataFrame:
     """Per file: 'success' when an attempt succeeded (attempt = first success), else 'error'
     with the highest attempt and that failed attempt's message."""
-    log = publish_log.dropDuplicates(["attempt_id"])
+    # Rows sharing an attempt_id are identical deliveries of one attempt.
+    log = publish_log.distinct()
     ok = F.col("status") == "success"
     agg = log.groupBy("file_id").agg(
         F.min(F.when(ok, F.col("attempt"))).alias("_first_ok"),

@@ -76,8 +76,11 @@ def changed_since(archive_files: DataFrame, load_id: int, root: str) -> tuple[Da
 def snapshot_as_of(archive_files: DataFrame, admissions_raw: DataFrame, load_id: int) -> DataFrame:
     """Records of each path's latest version landed up to run ``load_id``, each record once."""
     versions = L.listing_as_of(archive_files, load_id).select("file_id", "path", "load_id")
-    return (admissions_raw.join(versions, "file_id").dropDuplicates(RECORD_KEY)
-            .select("path", "load_id", "file_id", "SEQUENCIA", "N_AIH", "VAL_TOT"))
+    # Rows sharing (file_id, SEQUENCIA) are copies, so distinct() over the projection removes
+    # exactly the repeats, as a hash aggregate over the six columns shown.
+    return (admissions_raw.select("file_id", "SEQUENCIA", "N_AIH", "VAL_TOT")
+            .join(versions, "file_id")
+            .select("path", "load_id", "file_id", "SEQUENCIA", "N_AIH", "VAL_TOT").distinct())
 
 
 # ---------------------------------------------------------------------------------------------
