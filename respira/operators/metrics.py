@@ -222,6 +222,27 @@ def median_stay_by_disease(study: DataFrame, accuracy: int = 10_000) -> DataFram
                  F.percentile_approx("stay_days", 0.5, accuracy).cast("bigint").alias("median_stay")))
 
 
+def cost_by_procedure(study: DataFrame) -> DataFrame:
+    """Volume, exact total and mean cost per procedure performed and admission year. One
+    procedure code carries a large share of all admissions; partial aggregation keeps that
+    from landing on one reducer."""
+    return (study.groupBy("procedure_code", _year().alias("year"))
+            .agg(F.count("*").alias("admissions"), *_cost_aggs()))
+
+
+def stay_consistency(silver: DataFrame) -> DataFrame:
+    """Per admission year, how often the recorded days of stay equal the discharge date minus
+    the admission date, among admissions where all three are known."""
+    known = silver.filter(F.col("admit_date").isNotNull() & F.col("discharge_date").isNotNull()
+                          & F.col("stay_days").isNotNull())
+    diff = F.datediff("discharge_date", "admit_date")
+    return (known.groupBy(_year().alias("year"))
+            .agg(F.count("*").alias("compared"),
+                 F.count_if(diff == F.col("stay_days")).alias("matching"),
+                 F.count_if(diff != F.col("stay_days")).alias("differing"),
+                 F.count_if(diff < 0).alias("discharged_before_admission")))
+
+
 def late_billing_lag(silver: DataFrame) -> DataFrame:
     """Months between admission and billing, with the number of admissions at each lag."""
     digits = "^[0-9]+$"
@@ -320,6 +341,15 @@ def late_billing_lag_job(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, columns=("admit_date", "ANO_CMPT", "MES_CMPT")))
 
 
+def cost_by_procedure_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cost_by_procedure(_study(spark, folder, "procedure_code", "cost"))
+
+
+def stay_consistency_job(spark: SparkSession, folder: str) -> DataFrame:
+    return stay_consistency(silver_from_tables(
+        spark, folder, columns=("admit_date", "discharge_date", "stay_days")))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the reports with an exact answer.
 
@@ -460,3 +490,18 @@ SELECT CAST((CAST(ANO_CMPT AS INTEGER) * 12 + CAST(MES_CMPT AS INTEGER))
 FROM silver
 WHERE admit_date IS NOT NULL AND regexp_matches(ANO_CMPT, '^[0-9]+$') AND regexp_matches(MES_CMPT, '^[0-9]+$')
 GROUP BY 1"""
+
+COST_BY_PROCEDURE_SQL = _WITH + """
+SELECT procedure_code, CAST(year(admit_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS admissions,
+       CAST(count(cost) AS BIGINT) AS costed, CAST(sum(cost) AS DECIMAL(24,2)) AS total_cost,
+       CAST(sum(cost) AS DOUBLE) / nullif(count(cost), 0) AS avg_cost
+FROM study GROUP BY 1, 2"""
+
+STAY_CONSISTENCY_SQL = _WITH + """
+SELECT CAST(year(admit_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS compared,
+       CAST(count(*) FILTER (WHERE discharge_date - admit_date = stay_days) AS BIGINT) AS matching,
+       CAST(count(*) FILTER (WHERE discharge_date - admit_date <> stay_days) AS BIGINT) AS differing,
+       CAST(count(*) FILTER (WHERE discharge_date - admit_date < 0) AS BIGINT) AS discharged_before_admission
+FROM silver
+WHERE admit_date IS NOT NULL AND discharge_date IS NOT NULL AND stay_days IS NOT NULL
+GROUP BY 1"""
