@@ -37,7 +37,9 @@ def with_name_parts(listing: DataFrame, root: str | None = None) -> DataFrame:
     name = names.base_name(path)
     upper = names.upper_name(name)
     directory = names.parent_dir(path)
-    out = listing.select(
+    derived = ("directory", "file_name", "upper_name", "source_stem", "dir_year", "system", "type",
+               "state", "year", "month", "in_year_folder")
+    out = listing.drop(*derived).select(
         "*",
         directory.alias("directory"),
         name.alias("file_name"),
