@@ -229,6 +229,18 @@ def build_gold(spark: SparkSession, folder: str) -> tuple[dict, str]:
     return {name: spark.read.parquet(p) for name, p in paths.items()}, target
 
 
+def dim_tempo_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension as written by a Gold build over the tables in ``folder``."""
+    tables, _ = build_gold(spark, folder)
+    return tables["dim_tempo"]
+
+
+def dim_faixa_etaria_sexo_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The age band and sex dimension as written by a Gold build over the tables in ``folder``."""
+    tables, _ = build_gold(spark, folder)
+    return tables["dim_faixa_etaria_sexo"]
+
+
 def gold_star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact and five dimensions, refuse a schema with orphan fact keys, and return the
     fact as stored."""
@@ -349,3 +361,19 @@ UNION ALL SELECT 'accepted_values', 'dim_faixa_etaria_sexo', 'sexo',
 UNION ALL SELECT 'accepted_values', 'dim_faixa_etaria_sexo', 'faixa_etaria',
        (SELECT count(*) FROM dim_faixa_etaria_sexo
         WHERE faixa_etaria NOT IN ('0-4', '5-14', '15-19', '20-39', '40-59', '60-79', '80+', 'unknown'))"""
+
+DIM_TEMPO_SQL = """
+WITH days AS (
+  SELECT CAST(generate_series AS DATE) AS d
+  FROM generate_series(DATE '2015-01-01', DATE '2024-12-31', INTERVAL 1 DAY)
+)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+       strftime(d, '%Y-%m') AS period
+FROM days
+UNION ALL SELECT -1, NULL, NULL, NULL, NULL, 'unknown'"""
+
+DIM_FAIXA_ETARIA_SEXO_SQL = """
+WITH bands AS (SELECT unnest(['0-4', '5-14', '15-19', '20-39', '40-59', '60-79', '80+', 'unknown']) AS faixa_etaria),
+sexes AS (SELECT unnest(['M', 'F', 'unknown']) AS sexo)
+SELECT faixa_etaria || '|' || sexo AS age_sex_key, faixa_etaria, sexo FROM bands, sexes"""

@@ -10,6 +10,8 @@ CASES = [
     (g.fato_internacao_hospitalar_job, g.FATO_INTERNACAO_HOSPITALAR_SQL),
     (g.gold_star_schema_job, g.GOLD_STAR_SCHEMA_SQL),
     (g.dim_localidade_job, g.DIM_LOCALIDADE_SQL),
+    (g.dim_tempo_job, g.DIM_TEMPO_SQL),
+    (g.dim_faixa_etaria_sexo_job, g.DIM_FAIXA_ETARIA_SEXO_SQL),
     (g.dim_doenca_job, g.DIM_DOENCA_SQL),
     (g.dim_procedimento_job, g.DIM_PROCEDIMENTO_SQL),
     (g.enrich_locality_job, g.ENRICH_LOCALITY_SQL),
