@@ -51,10 +51,12 @@ def with_locality(admissions: DataFrame, municipalities: DataFrame) -> DataFrame
 
 def admissions_by_period(study: DataFrame) -> DataFrame:
     """Admissions per (year, month) of admission with yearly subtotals and a grand total;
-    level 0, 1 and 3 respectively."""
-    return (study.select(_year().alias("year"), F.month("admit_date").cast("int").alias("month"))
-            .rollup("year", "month")
-            .agg(F.grouping_id().cast("int").alias("level"), F.count("*").alias("admissions"))
+    level 0, 1 and 3 respectively. Counts are taken per month first, so the rollup's row
+    expansion runs on at most a few hundred monthly rows, not on every admission."""
+    monthly = (study.groupBy(_year().alias("year"), F.month("admit_date").cast("int").alias("month"))
+               .agg(F.count("*").alias("n")))
+    return (monthly.rollup("year", "month")
+            .agg(F.grouping_id().cast("int").alias("level"), F.sum("n").alias("admissions"))
             .select("year", "month", "level", "admissions"))
 
 
@@ -160,10 +162,16 @@ def respiratory_admission_rate(study: DataFrame, municipalities: DataFrame,
 
 def admissions_cube(study: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Counts over all 16 groupings of (diagnosis category, age band, sex, state). ``level`` has
-    bit 8, 4, 2, 1 set when the respective column is rolled up."""
-    return (with_locality(study, municipalities)
-            .cube("icd_category", "faixa_etaria", "sexo", "uf")
-            .agg(F.grouping_id().cast("int").alias("level"), F.count("*").alias("admissions")))
+    bit 8, 4, 2, 1 set when the respective column is rolled up.
+
+    Admissions are first counted per (category, band, sex, municipality) with map-side
+    combining, the state is attached to those counts, and only then is the cube taken, so its
+    sixteen-fold row expansion runs on grouped counts rather than on every admission."""
+    dims = ["icd_category", "faixa_etaria", "sexo"]
+    fine = study.groupBy(*dims, "municipality_code").agg(F.count("*").alias("n"))
+    by_state = with_locality(fine, municipalities).groupBy(*dims, "uf").agg(F.sum("n").alias("n"))
+    return (by_state.cube(*dims, "uf")
+            .agg(F.grouping_id().cast("int").alias("level"), F.sum("n").cast("bigint").alias("admissions")))
 
 
 def top_respiratory_diseases(study: DataFrame, k: int = 10) -> DataFrame:
