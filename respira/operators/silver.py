@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respira.functions import cleaning as c
+from respira.session import new_output_dir
 from respira.sources.listing import listed_archives
 from respira.sources.tables import read_table
 
@@ -138,9 +139,23 @@ def study_from_tables(spark: SparkSession, folder: str, root: str = DEFAULT_LAND
     return study_admissions(silver_from_tables(spark, folder, root, columns))
 
 
+def write_silver(silver: DataFrame, target: str) -> None:
+    """Write the Silver table partitioned by admission year (rows without a readable date go to
+    the null partition), so reports over some years read only those partitions."""
+    (silver.withColumn("admit_year", F.year("admit_date"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("admit_year").parquet(target))
+
+
+def read_silver(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).drop("admit_year")
+
+
 def silver_admissions_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver admissions with the published columns."""
-    return silver_from_tables(spark, folder).select(*SILVER_COLUMNS)
+    """Build Silver admissions, write the table and return the published columns as stored."""
+    target = new_output_dir(spark, "silver")
+    write_silver(silver_from_tables(spark, folder).select(*SILVER_COLUMNS), target)
+    return read_silver(spark, target).select(*SILVER_COLUMNS)
 
 
 def silver_types_job(spark: SparkSession, folder: str) -> DataFrame:
