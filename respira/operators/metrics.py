@@ -201,6 +201,17 @@ def respiratory_monthly_by_region(study: DataFrame, municipalities: DataFrame) -
             .agg(F.count("*").alias("admissions")))
 
 
+def respiratory_seasonality(study: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Seasonal profile of respiratory admissions: per region of residence and calendar month
+    (1-12, pooled over the study years), admissions and their share of the region's total."""
+    counts = (with_locality(study.filter(F.col("respiratory")), municipalities)
+              .groupBy("region_name", F.month("admit_date").cast("int").alias("month"))
+              .agg(F.count("*").alias("admissions")))
+    # At most (regions + 1) x 12 rows reach this window.
+    total = F.sum("admissions").over(Window.partitionBy("region_name"))
+    return counts.withColumn("share", F.col("admissions").cast("double") / total)
+
+
 def stay_by_age_band(study: DataFrame) -> DataFrame:
     """Mean days of stay of respiratory admissions per age band."""
     return (study.filter(F.col("respiratory")).groupBy("faixa_etaria")
@@ -349,6 +360,11 @@ def late_billing_lag_job(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, columns=("admit_date", "ANO_CMPT", "MES_CMPT")))
 
 
+def respiratory_seasonality_job(spark: SparkSession, folder: str) -> DataFrame:
+    return respiratory_seasonality(_study(spark, folder, "respiratory", "municipality_code"),
+                                   _municipalities(spark, folder))
+
+
 def cost_by_procedure_job(spark: SparkSession, folder: str) -> DataFrame:
     return cost_by_procedure(_study(spark, folder, "procedure_code", "cost"))
 
@@ -513,3 +529,12 @@ SELECT CAST(year(admit_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS co
 FROM silver
 WHERE admit_date IS NOT NULL AND discharge_date IS NOT NULL AND stay_days IS NOT NULL
 GROUP BY 1"""
+
+RESPIRATORY_SEASONALITY_SQL = _WITH + _LOC_SQL + """,
+counts AS (
+  SELECT l.region_name, CAST(month(r.admit_date) AS INTEGER) AS month, count(*) AS n
+  FROM resp r LEFT JOIN loc l USING (municipality_code) GROUP BY 1, 2
+)
+SELECT region_name, month, CAST(n AS BIGINT) AS admissions,
+       CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY region_name) AS share
+FROM counts"""

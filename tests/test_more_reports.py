@@ -7,6 +7,7 @@ from tests.compare import assert_same
 CASES = [
     (m.cost_by_procedure_job, m.COST_BY_PROCEDURE_SQL),
     (m.stay_consistency_job, m.STAY_CONSISTENCY_SQL),
+    (m.respiratory_seasonality_job, m.RESPIRATORY_SEASONALITY_SQL),
     (d.respiratory_deaths_by_year_job, d.RESPIRATORY_DEATHS_BY_YEAR_SQL),
 ]
 
