@@ -117,11 +117,13 @@ def published_preview(outcomes: DataFrame, publish_log: DataFrame, base: str = "
                  .join(uploaded_files(publish_log), "file_id", "left_semi")
                  .withColumn("lake_key", names.lake_key(base, F.col("system"), F.col("dir_year"),
                                                         F.col("source_stem"))))
-    by_year = Window.partitionBy("dir_year")
-    ranked = (published
-              .withColumn("position", F.row_number().over(by_year.orderBy("lake_key")).cast("int"))
-              .withColumn("_uploaded", F.count("*").over(by_year)))
-    return (ranked.filter(F.col("position") <= size)
+    # The filter on row_number lets Spark keep only the first rows of each year inside every
+    # task before the shuffle; the per-year count is a separate partial aggregation.
+    first = F.row_number().over(Window.partitionBy("dir_year").orderBy("lake_key"))
+    ranked = (published.select("dir_year", "lake_key", first.cast("int").alias("position"))
+              .filter(F.col("position") <= size))
+    counts = published.groupBy("dir_year").agg(F.count("*").alias("_uploaded"))
+    return (ranked.join(counts, "dir_year")
             .select("dir_year", "position", "lake_key",
                     F.greatest(F.col("_uploaded") - size, F.lit(0)).cast("bigint").alias("remaining")))
 
