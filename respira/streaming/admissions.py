@@ -36,9 +36,11 @@ def admissions_by_month(records: DataFrame, current_files: DataFrame,
 
 
 def start_admissions_by_month(spark: SparkSession, source_dir: str, schema, current_files: DataFrame,
-                              output: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Process every record file available under ``source_dir`` and stop. Started again with
-    the same checkpoint, it picks up only files that arrived since."""
+                              output: str, checkpoint: str, files_per_batch: int = 1,
+                              every: str | None = None) -> StreamingQuery:
+    """Process every record file available under ``source_dir`` and stop, or with ``every``
+    (e.g. '10 minutes') keep running and pick up new files at that interval. Started again with
+    the same checkpoint, it continues with files that arrived since."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     counts = admissions_by_month(stream, current_files)
@@ -47,4 +49,8 @@ def start_admissions_by_month(spark: SparkSession, source_dir: str, schema, curr
         batch.write.mode("overwrite").parquet(output)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**_trigger(every)).start())
+
+
+def _trigger(every: str | None) -> dict:
+    return {"processingTime": every} if every else {"availableNow": True}

@@ -36,11 +36,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, records: Sources, lake: str, e
 
 def start_archive_ingest(spark: SparkSession, listing_dir: str, schema, records: Sources, lake: str,
                          errors: str, checkpoint: str, root: str,
-                         files_per_batch: int = 1) -> StreamingQuery:
-    """Process every listing file available under ``listing_dir`` (oldest first) and stop.
-    Started again with the same checkpoint it continues with files that arrived since."""
+                         files_per_batch: int = 1, every: str | None = None) -> StreamingQuery:
+    """Process every listing file available under ``listing_dir`` (oldest first) and stop, or
+    with ``every`` (e.g. '10 minutes') keep running at that interval. Started again with the same
+    checkpoint it continues with files that arrived since."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(listing_dir))
     return (stream.writeStream
             .foreachBatch(lambda b, i: ingest_batch(b, i, records, lake, errors, root))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**_trigger(every)).start())
+
+
+def _trigger(every: str | None) -> dict:
+    return {"processingTime": every} if every else {"availableNow": True}
