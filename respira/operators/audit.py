@@ -30,12 +30,54 @@ def record_counts(*record_tables: DataFrame) -> DataFrame:
     return ids.groupBy("file_id").agg(F.count("*").alias("records"))
 
 
+def file_profile(admissions_raw: DataFrame, other_records: DataFrame) -> DataFrame:
+    """One pass over the records giving, per file_id: ``records``; ``v_<column>``, the rows with
+    a value (blank text counts); and ``s_<column>``, the rows with a non-blank value. Each file
+    is combined inside every task before the shuffle, so a huge archive costs one row."""
+    from respira.functions.cleaning import blank_to_null
+
+    def profile(records: DataFrame, columns) -> DataFrame:
+        types = dict(records.dtypes)
+        aggs = [F.count("*").alias("records")]
+        for c in columns:
+            aggs.append(F.count(c).alias(f"v_{c}"))
+            value = blank_to_null(F.col(c)) if types[c] == "string" else F.col(c)
+            aggs.append(F.count(value).alias(f"s_{c}"))
+        return records.groupBy("file_id").agg(*aggs)
+
+    return (profile(admissions_raw, ADMISSION_COLUMNS).withColumn("layout", F.lit("admissions"))
+            .unionByName(profile(other_records, GENERIC_COLUMNS).withColumn("layout", F.lit("generic")),
+                         allowMissingColumns=True))
+
+
+def batch_null_columns(profile: DataFrame, file_ids: DataFrame, layout: str = "admissions",
+                       columns=ADMISSION_COLUMNS) -> list[str]:
+    """Columns with no non-blank value in any record of the given files of one layout, from a
+    file profile; none when those files hold no records. One small row reaches the driver."""
+    rows = profile.filter(F.col("layout") == layout).join(file_ids.select("file_id"), "file_id", "left_semi")
+    sums = rows.agg(F.sum("records").alias("records"),
+                    *[F.sum(f"s_{c}").alias(c) for c in columns]).first()
+    if not sums["records"]:
+        return []
+    return [c for c in columns if not sums[c]]
+
+
+def present_columns(profile: DataFrame) -> DataFrame:
+    """Per file_id, how many source columns hold a value in some row of the file."""
+    names = [c[2:] for c in profile.columns if c.startswith("v_")]
+    present = sum((F.coalesce(F.col(f"v_{c}"), F.lit(0)) > 0).cast("int") for c in names)
+    return profile.select("file_id", present.alias("columns"))
+
+
 def file_outcomes(archive_files: DataFrame, admissions_raw: DataFrame, other_records: DataFrame,
-                  root: str) -> DataFrame:
+                  root: str, counts: DataFrame | None = None) -> DataFrame:
     """One row per listed archive with its year folder, records (0 when none) and whether it
-    converted; a failure carries an error message."""
+    converted; a failure carries an error message. ``counts`` (file_id, records) may be passed
+    when already computed, e.g. from ``file_profile``."""
     listed = L.listed_archives(archive_files, root)
-    counts = record_counts(admissions_raw, other_records)
+    if counts is None:
+        counts = record_counts(admissions_raw, other_records)
+    counts = counts.select("file_id", "records")
     out = (listed.join(counts, "file_id", "left")
            .withColumn("records", F.coalesce("records", F.lit(0)).cast("bigint"))
            .withColumn("converted", F.col("records") > 0))

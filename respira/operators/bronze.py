@@ -118,13 +118,20 @@ def records_of_listed(records: DataFrame, archive_files: DataFrame, root: str) -
     return records.join(listed, "file_id")
 
 
-def bronze_admissions(admissions_raw: DataFrame, archive_files: DataFrame, root: str) -> DataFrame:
+def bronze_admissions(admissions_raw: DataFrame, archive_files: DataFrame, root: str,
+                      null_columns=None) -> DataFrame:
     """Bronze admission records of listed archives: standard names, blanks as null, listed counts
-    and amounts numeric, all-null columns dropped, lineage and partition columns added."""
+    and amounts numeric, all-null columns dropped, lineage and partition columns added.
+
+    ``null_columns`` may name the columns null in every row when they are already known (from a
+    per-file profile); otherwise an extra aggregation pass finds them."""
     rows = records_of_listed(standardize(admissions_raw), archive_files, root).drop("file_name")
     rows = rows.withColumn("record_no", F.col("SEQUENCIA"))
     # The drop runs before coercion: a column of unreadable numbers is kept, as nulls.
-    rows = drop_null_columns(rows, keep=("file_id", "record_no") + PARTITION_COLUMNS)
+    if null_columns is None:
+        rows = drop_null_columns(rows, keep=("file_id", "record_no") + PARTITION_COLUMNS)
+    else:
+        rows = rows.drop(*null_columns)
     return coerce_numbers(rows)
 
 

@@ -51,3 +51,20 @@ def test_union_batches_allows_missing_columns(spark):
     two = spark.createDataFrame([(2, "b"), (2, "b")], "k long, B string")
     got = sorted(tuple(r) for r in b.union_batches([one, two]).collect())
     assert got == [(1, "a", None), (2, None, "b"), (2, None, "b")]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profile_drop_set_equals_own_pass(spark, request, which):
+    from respira.operators import audit
+    from respira.sources.listing import listed_archives
+    from respira.sources.tables import read_table
+
+    folder = request.getfixturevalue(which)
+    raw, files = read_table(spark, folder, "admissions_raw"), read_table(spark, folder, "archive_files")
+    profile = audit.file_profile(raw, read_table(spark, folder, "other_records"))
+    listed = listed_archives(files, "/mnt/landing/dbc").select("file_id")
+    for ids in [listed] + [listed.filter(f"file_id = {r.file_id}") for r in listed.limit(4).collect()]:
+        own = b.bronze_admissions(raw.join(ids, "file_id", "left_semi"), files, "/mnt/landing/dbc")
+        from_profile = b.bronze_admissions(raw.join(ids, "file_id", "left_semi"), files, "/mnt/landing/dbc",
+                                           audit.batch_null_columns(profile, ids))
+        assert own.columns == from_profile.columns
