@@ -62,8 +62,12 @@ def whole_number(c: Column) -> Column:
 
 
 def money(c: Column) -> Column:
-    """Amount rounded half up to cents, parsed from the decimal text so no binary rounding creeps in."""
-    exact = _strip(c).try_cast(DecimalType(38, 10))
+    """Amount rounded half up to cents, parsed from the decimal text so no binary rounding creeps
+    in. Exponent forms the decimal parser rejects (such as '0e50') go through the double value;
+    amounts too large for the column become null."""
+    text = _strip(c)
+    exact = F.coalesce(text.try_cast(DecimalType(38, 10)),
+                       text.try_cast("double").try_cast(DecimalType(38, 10)))
     return F.when(c.rlike(NUMBER_PATTERN), F.round(exact, 2).try_cast(MONEY))
 
 

@@ -54,8 +54,10 @@ def py_date(s):
 def py_money(s):
     if s is None or not NUMBER.match(s):
         return None
-    value = decimal.Decimal(s.strip()).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
-    return value if abs(value) < decimal.Decimal("1e12") else None
+    value = decimal.Decimal(s.strip())
+    if abs(value) >= decimal.Decimal("1e12"):
+        return None
+    return value.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP)
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
