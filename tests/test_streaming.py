@@ -58,3 +58,39 @@ def test_archive_stream_replaces_reissued_paths(spark):
     assert parts == [("SIH", "2020", "RDMA2001", 12, 1, 1)]
     errors = spark.read.parquet(run["errors"]).select("file_id").collect()
     assert [r.file_id for r in errors] == [11]
+
+
+def test_archive_stream_decodes_only_new_archives(spark):
+    import os
+
+    from tests.dbc_encode import dbc_bytes, dbf_bytes
+
+    work = tempfile.mkdtemp(prefix="stream-decode-test-")
+    land = f"{work}/land"
+    fields = [("DT_INTER", "C", 8), ("SEQUENCIA", "N", 3)]
+    # Made-up archives for the test: two versions of one path, then an empty archive.
+    versions = {10: 3, 12: 1}
+    os.makedirs(f"{land}/2020")
+    listing_schema = "file_id long, path string, length long, modification_time string, load_id long, mirror string"
+    rows = []
+    for load, (file_id, n) in enumerate(versions.items(), start=1):
+        mirror = f"{work}/copies/{file_id}.dbc"
+        os.makedirs(os.path.dirname(mirror), exist_ok=True)
+        data = dbc_bytes(dbf_bytes(fields, [{"DT_INTER": "20200101", "SEQUENCIA": str(i + 1)} for i in range(n)]))
+        with open(mirror, "wb") as fh:
+            fh.write(data)
+        rows.append((file_id, f"{land}/2020/RDMA2001.dbc", len(data), f"2020-0{load}-01 00:00:00", load, mirror))
+    empty = f"{work}/copies/11.dbc"
+    open(empty, "wb").close()
+    rows.append((11, f"{land}/2020/RDMA2002.dbc", 0, "2020-03-01 00:00:00", 3, empty))
+    listing = spark.createDataFrame(rows, listing_schema).withColumn(
+        "modification_time", F.to_timestamp("modification_time"))
+    src = f"{work}/listing"
+    run = dict(lake=f"{work}/lake", errors=f"{work}/errors", checkpoint=f"{work}/ckpt", root=land,
+               work=f"{work}/decode", read_from="mirror")
+    for file_id in (10, 12, 11):
+        listing.filter(F.col("file_id") == file_id).write.mode("append").parquet(src)
+        start_archive_ingest(spark, src, listing.schema, None, **run).awaitTermination()
+    parts = [tuple(r) for r in lake_partitions(spark, run["lake"]).collect()]
+    assert parts == [("SIH", "2020", "RDMA2001", 12, 1, 1)]
+    assert [r.file_id for r in spark.read.parquet(run["errors"]).select("file_id").collect()] == [11]
