@@ -52,6 +52,15 @@ def _land(spark, args) -> None:
     print(f"files selected: {selected.count()}")
 
 
+def _refresh(spark, args) -> None:
+    from respira.plans.layers import refresh_layers
+
+    layers = refresh_layers(spark, args.tables, args.target)
+    print(f"bronze: {layers.bronze}\nsilver: {layers.silver}")
+    for name, path in sorted(layers.gold.items()):
+        print(f"{name}: {path}")
+
+
 def _report(spark, args) -> None:
     df = REPORTS[args.name](spark, args.tables)
     if args.out:
@@ -75,6 +84,9 @@ def parser() -> argparse.ArgumentParser:
     land.add_argument("--state", default="MA")
     land.add_argument("--yy", default="25")
     land.add_argument("--connections", type=int, default=8, help="copies running at once")
+    ref = sub.add_parser("refresh", help="write the Bronze, Silver and Gold layers (quality gate enforced)")
+    ref.add_argument("--tables", required=True, help="folder of input tables")
+    ref.add_argument("--target", required=True, help="where the layers are written")
     rep = sub.add_parser("report", help="run one report over a folder of input tables")
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True)
@@ -86,7 +98,7 @@ def parser() -> argparse.ArgumentParser:
 def main(argv=None) -> int:
     args = parser().parse_args(argv)
     spark = build_session("respira-" + args.command)
-    {"ingest": _ingest, "land": _land, "report": _report}[args.command](spark, args)
+    {"ingest": _ingest, "land": _land, "refresh": _refresh, "report": _report}[args.command](spark, args)
     return 0
 
 
