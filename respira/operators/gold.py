@@ -116,8 +116,10 @@ def enrich_locality(silver: DataFrame, municipalities: DataFrame) -> DataFrame:
 def enrich_time(silver: DataFrame, calendar: DataFrame) -> DataFrame:
     """Silver rows with calendar attributes of the admission date; dates outside the calendar
     keep their key and get null attributes."""
-    days = F.broadcast(calendar.filter(F.col("date_key") != UNKNOWN_DATE_KEY)
-                       .select("date_key", "year", "quarter", "month", "period"))
+    # A calendar holds one row per day of its period (3,653 for ten years); the bound check
+    # keeps a caller's much longer calendar from being broadcast.
+    days = bounded_broadcast(calendar.filter(F.col("date_key") != UNKNOWN_DATE_KEY)
+                             .select("date_key", "year", "quarter", "month", "period"))
     return (silver.withColumn("date_key", date_key(F.col("admit_date")))
             .join(days, "date_key", "left"))
 
