@@ -164,12 +164,12 @@ def admissions_cube(study: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Counts over all 16 groupings of (diagnosis category, age band, sex, state). ``level`` has
     bit 8, 4, 2, 1 set when the respective column is rolled up.
 
-    Admissions are first counted per (category, band, sex, municipality) with map-side
-    combining, the state is attached to those counts, and only then is the cube taken, so its
-    sixteen-fold row expansion runs on grouped counts rather than on every admission."""
+    The state comes from the broadcast lookup row by row; admissions are then counted per
+    (category, band, sex, state) with map-side combining, and only then is the cube taken, so
+    its sixteen-fold row expansion runs on grouped counts rather than on every admission."""
     dims = ["icd_category", "faixa_etaria", "sexo"]
-    fine = study.groupBy(*dims, "municipality_code").agg(F.count("*").alias("n"))
-    by_state = with_locality(fine, municipalities).groupBy(*dims, "uf").agg(F.sum("n").alias("n"))
+    by_state = (with_locality(study, municipalities).groupBy(*dims, "uf")
+                .agg(F.count("*").alias("n")))
     return (by_state.cube(*dims, "uf")
             .agg(F.grouping_id().cast("int").alias("level"), F.sum("n").cast("bigint").alias("admissions")))
 
