@@ -224,9 +224,15 @@ def enrich_time_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, folder: str) -> tuple[dict, str]:
-    """Build and write the star schema under a new folder; return tables read back and the folder."""
-    tables = star_schema(spark, _silver(spark, folder), _muni(spark, folder))
+    """Build and write the star schema under a new folder; return tables read back and the folder.
+
+    The fact and the disease and procedure dimensions all read Silver. Silver's columns for the
+    star schema are written once to the run's folder and read back, so the raw admissions are
+    scanned and de-duplicated once rather than once per table."""
     target = new_output_dir(spark, "gold")
+    staged = f"{target}/_silver"
+    _silver(spark, folder).write.mode("overwrite").parquet(staged)
+    tables = star_schema(spark, spark.read.parquet(staged), _muni(spark, folder))
     paths = write_star_schema(tables, target)
     return {name: spark.read.parquet(p) for name, p in paths.items()}, target
 
@@ -258,8 +264,10 @@ def gold_quality_gate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the gate over freshly written Gold tables; a failing test fails the load."""
     from respira.operators.quality import enforce
 
-    tables, _ = build_gold(spark, folder)
-    report = gate_report(tables)
+    tables, target = build_gold(spark, folder)
+    # Stored once, so checking the report and returning it do not each recompute the tests.
+    gate_report(tables).write.mode("overwrite").parquet(f"{target}/_gate")
+    report = spark.read.parquet(f"{target}/_gate")
     enforce(report)
     return report
 
