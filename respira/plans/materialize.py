@@ -73,6 +73,19 @@ def changed_since(archive_files: DataFrame, load_id: int, root: str) -> tuple[Da
     return newer.select("file_id"), all_versions
 
 
+def incremental_batch(archive_files: DataFrame, admissions_raw: DataFrame,
+                      municipalities: DataFrame, load_id: int,
+                      root: str) -> tuple[DataFrame, DataFrame]:
+    """(fact rows of the archives landed after ``load_id``, every version of their paths)."""
+    newer, replaced = changed_since(archive_files, load_id, root)
+    # The records are restricted to the batch's archives before the fact is built: a fact row
+    # depends only on its own archive's records, and the optimizer does not push a semi-join on
+    # file_id below the de-duplicating aggregation, so filtering afterwards would de-duplicate
+    # every record of the table for each batch.
+    records = admissions_raw.join(newer, "file_id", "left_semi")
+    return fact_for_listing(archive_files, records, municipalities, root), replaced
+
+
 def snapshot_as_of(archive_files: DataFrame, admissions_raw: DataFrame, load_id: int) -> DataFrame:
     """Records of each path's latest version landed up to run ``load_id``, each record once."""
     versions = L.listing_as_of(archive_files, load_id).select("file_id", "path", "load_id")
@@ -108,8 +121,7 @@ def materialize_incremental_job(spark: SparkSession, folder: str, load_id: int =
     base = new_output_dir(spark, "fact-base")
     upto = files.filter(F.col("load_id") <= load_id)
     materialize_table(fact_for_listing(upto, raw, muni, root), base)
-    newer, replaced = changed_since(files, load_id, root)
-    batch = fact_for_listing(files, raw, muni, root).join(newer, "file_id", "left_semi")
+    batch, replaced = incremental_batch(files, raw, muni, load_id, root)
     once = new_output_dir(spark, "fact-applied")
     apply_incremental(spark, base, batch, replaced, once)
     twice = new_output_dir(spark, "fact-replayed")

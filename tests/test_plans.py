@@ -61,3 +61,15 @@ def test_found_equals_converted_plus_failed(spark, odd):
     ok, failed = audit.split_failures(outcomes)
     assert ok.count() + failed.count() == outcomes.count()
     assert failed.filter(F.col("error").isNull()).count() == 0
+
+
+def test_incremental_batch_restricts_records_before_de_duplication(spark, sf001):
+    from respira.plans import materialize as m
+
+    files, raw, muni = m._inputs(spark, sf001)
+    batch, _ = m.incremental_batch(files, raw, muni, m.DEFAULT_SPLIT_LOAD, "/mnt/landing/dbc")
+    lines = plan_of(batch).splitlines()
+    first_agg = next(i for i, line in enumerate(lines) if "HashAggregate" in line and "SEQUENCIA" in line)
+    semi = [i for i, line in enumerate(lines) if "LeftSemi" in line]
+    # Both semi-joins (current listing, archives of the batch) sit below the de-duplication.
+    assert len(semi) >= 2 and all(i > first_agg for i in semi)
