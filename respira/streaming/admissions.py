@@ -25,11 +25,13 @@ def admissions_by_month(records: DataFrame, current_files: DataFrame,
     """Streaming (or batch) counts per (year, month) of admission for records of current
     archives in [start, end]; ``current_files`` holds their file_id."""
     admit = yyyymmdd_date(F.col("DT_INTER"))
-    return (records.select("file_id", "SEQUENCIA", "DT_INTER")
+    # Rows sharing (file_id, SEQUENCIA) are copies, so filtering on the admission date before
+    # de-duplicating counts the same rows, while the de-duplication state holds only study
+    # admissions (key and date) instead of every record ever seen.
+    return (records.select("file_id", "SEQUENCIA", admit.alias("admit_date"))
+            .filter(F.col("admit_date").between(F.lit(start), F.lit(end)))
             .join(current_files.select("file_id"), "file_id")
             .dropDuplicates(RECORD_KEY)
-            .select(admit.alias("admit_date"))
-            .filter(F.col("admit_date").between(F.lit(start), F.lit(end)))
             .groupBy(F.year("admit_date").cast("int").alias("year"),
                      F.month("admit_date").cast("int").alias("month"))
             .agg(F.count("*").alias("admissions")))
