@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from respira.operators import gold
 from respira.operators.quality import enforce
-from respira.operators.silver import (DEFAULT_LANDING_ROOT, SILVER_COLUMNS, current_admissions,
-                                      read_silver, silver_admissions, write_silver)
+from respira.operators.silver import (DEFAULT_LANDING_ROOT, FULL_SILVER, SILVER_COLUMNS,
+                                      current_admissions, raw_inputs, read_silver,
+                                      silver_admissions, write_silver)
 from respira.plans.lake import Sources, publish
 from respira.sources.listing import listed_archives
 from respira.sources.tables import read_table
@@ -37,8 +38,9 @@ def refresh_layers(spark: SparkSession, folder: str, target: str,
     bronze_path, silver_path = f"{target}/bronze", f"{target}/silver"
     publish(sources, bronze_path, root)
     listed = listed_archives(sources.archive_files, root)
-    write_silver(silver_admissions(current_admissions(sources.admissions_raw, listed))
-                 .select(*SILVER_COLUMNS), silver_path)
+    # Only the raw columns Silver reads are de-duplicated, as a hash aggregate.
+    current = current_admissions(sources.admissions_raw, listed, raw_inputs(FULL_SILVER))
+    write_silver(silver_admissions(current).select(*SILVER_COLUMNS), silver_path)
     silver = read_silver(spark, silver_path)
     tables = gold.star_schema(spark, silver, read_table(spark, folder, "municipalities"))
     paths = gold.write_star_schema(tables, f"{target}/gold")

@@ -16,3 +16,17 @@ def test_reports_from_stored_silver_equal_reports_from_raw(spark, odd):
     assert {r[0] for r in one_year.selectExpr("year(admit_date)").distinct().collect()} <= {2020}
     assert set(layers.gold) == {"fato_internacao_hospitalar", "dim_tempo", "dim_localidade", "dim_doenca",
                                 "dim_procedimento", "dim_faixa_etaria_sexo"}
+
+
+def test_refreshed_silver_equals_the_silver_job(spark, odd):
+    from respira.operators import silver
+
+    target = tempfile.mkdtemp(prefix="layers-")
+    layers = refresh_layers(spark, odd, target)
+    stored = silver.read_silver(spark, layers.silver).select(*silver.SILVER_COLUMNS)
+    built = silver.silver_admissions_job(spark, odd)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(stored) == rows(built)
