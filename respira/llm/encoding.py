@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from respira.llm.words import Texts, ranges
 
 # Distinct words that a task remembers at most before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

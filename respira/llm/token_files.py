@@ -99,7 +99,7 @@ def _read(spark: SparkSession, folder: str, column: str, value) -> DataFrame:
                     pa.array([value(ids[e - k:e]) for e, k in zip(ends, lengths, strict=True)], kind),
                 ], ["doc_id", "start", "n_tokens", name])
 
-    return stored.join(shards, "shard").mapInArrow(
+    return stored.join(F.broadcast(shards), "shard").mapInArrow(
         documents, f"doc_id long, start long, n_tokens long, {column}")
 
 

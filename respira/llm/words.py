@@ -13,13 +13,12 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; with its arrays, a slice takes about fifteen times as much memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 SPACES = (9, 10, 11, 12, 13, 32)
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SPACES)] = False
 _ODD = 0x9E3779B97F4A7C15
-_WRAP = (1 << 64) - 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
