@@ -13,16 +13,18 @@ from respira.llm import planes
 from respira.llm.words import Texts, slices
 
 PARCEL = "bin long, sizes array<long>, data array<binary>"
-PARCEL_NAMES = ["bin", "sizes", "data"]
+PARCEL_SCHEMA = pa.schema([("bin", pa.int64()), ("sizes", pa.list_(pa.int64())), ("data", pa.list_(pa.binary()))])
+PARCEL_NAMES = PARCEL_SCHEMA.names
 
 
 def parcels(bins: np.ndarray, columns: list[np.ndarray], shared: list[np.ndarray] = ()) -> pa.RecordBatch:
     """A row for each bin with the bin's part of every column, and the shared arrays in full."""
     order = np.argsort(bins, kind="stable")
     keys, starts = np.unique(bins[order], return_index=True)
+    ends = np.append(starts[1:], len(order))[:len(starts)]
     columns, common = [x[order] for x in columns], [planes.split(x, level=1) for x in shared]
     sizes, data = [], []
-    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(order)], strict=True):
+    for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
         sizes.append([end - start] * len(columns) + [len(x) for x in shared])
         data.append([p for x in columns for p in planes.split(x[start:end], level=1)] + [p for x in common for p in x])
     return pa.RecordBatch.from_arrays(
