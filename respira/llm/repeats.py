@@ -59,7 +59,7 @@ def split_prefixes(docs: DataFrame, window: int, limit: int) -> tuple[list[np.nd
 def find_repeats(docs: DataFrame, window: int = WINDOW, group: int = GROUP_SUFFIXES) -> DataFrame:
     """``doc_id`` and ``starts``: words at which a passage begins that a smaller ``doc_id`` also has.
 
-    A document can have several rows. Documents without ``doc_id`` are not compared.
+    One row for each document that has some. Documents without ``doc_id`` are not compared.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     cuts, total = split_prefixes(docs, window, group // 2)
@@ -105,12 +105,19 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, group: int = GROUP_SUFFI
         least = np.repeat(np.minimum.reduceat(owner, heads), np.diff(np.append(heads, len(names))))
         again = (owner > least) | (names == 0)
         owner, start = owner[again], start[again]
+        order = np.argsort(owner, kind="stable")
+        spread = (mix(owner[order].view(np.uint64)) % np.uint64(bins)).astype(np.int64)
+        return pa.Table.from_batches([parcels(spread, [owner[order], start[order]])])
+
+    def gather(table: pa.Table) -> pa.Table:
+        owner, start = (np.concatenate(x) for x in zip(*unpack(table, [np.int64, np.int32]), strict=True))
         order = np.lexsort((start, owner))
         owner, start = owner[order], start[order]
-        heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, np.int64)
+        heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
         return pa.table({"doc_id": pa.array(owner[heads]), "starts": lists(start, heads, pa.int32())})
 
-    return docs.mapInArrow(deal, PARCEL).groupBy("bin").applyInArrow(tree, "doc_id long, starts array<int>")
+    return (docs.mapInArrow(deal, PARCEL).groupBy("bin").applyInArrow(tree, PARCEL)
+            .groupBy("bin").applyInArrow(gather, "doc_id long, starts array<int>"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -121,7 +128,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     be copies. A null text has no words; rows without ``doc_id`` lose nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    starts = find_repeats(docs, window).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +153,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data)),
                 ], ["doc_id", "n_words", "n_removed", "text"])
 
-    return docs.join(starts, "doc_id", "left").mapInArrow(
+    return docs.join(find_repeats(docs, window), "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, text string")
 
 
