@@ -27,6 +27,13 @@ REPORTS = {
 }
 
 
+def _print(table) -> None:
+    """All rows, fetched a partition at a time."""
+    print("\t".join(table.columns))
+    for row in table.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _ingest(spark, args) -> None:
     from respira.sources.archives import list_archives
 
@@ -34,9 +41,9 @@ def _ingest(spark, args) -> None:
                 .withColumn("file_id", F.xxhash64("path", "modification_time"))
                 .withColumn("load_id", F.unix_timestamp("modification_time")))
     run = lake.ingest_archives(spark, manifest, args.lake, root=args.landing, years=args.years)
-    run.summary.orderBy("dir_year").show(1000, truncate=False)
+    _print(run.summary.orderBy("dir_year"))
     run.totals.show(truncate=False)
-    run.failures.orderBy("path").show(1000, truncate=False)
+    _print(run.failures.orderBy("path"))
 
 
 def _land(spark, args) -> None:

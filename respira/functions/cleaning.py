@@ -66,9 +66,10 @@ def money(c: Column) -> Column:
     in. Exponent forms the decimal parser rejects (such as '0e50') go through the double value;
     amounts too large for the column become null."""
     text = _strip(c)
-    exact = F.coalesce(text.try_cast(DecimalType(38, 10)),
-                       text.try_cast("double").try_cast(DecimalType(38, 10)))
-    return F.when(c.rlike(NUMBER_PATTERN), F.round(exact, 2).try_cast(MONEY))
+    # The cast itself rounds half up, once, from all digits of the text.
+    cents = F.coalesce(text.try_cast(DecimalType(38, 2)),
+                       text.try_cast("double").try_cast(DecimalType(38, 2)))
+    return F.when(c.rlike(NUMBER_PATTERN), cents.try_cast(MONEY))
 
 
 def yyyymmdd_date(c: Column) -> Column:
@@ -100,7 +101,9 @@ def age_in_years(age: Column, unit: Column) -> Column:
     """Age in years from the recorded age and its unit: 4 years, 2 days and 3 months (both under
     one year), 5 a hundred plus the value. Other units or an unreadable age give null."""
     text = F.trim(age)
-    value = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    # Ages of more than nine digits are taken as a billion: they stay in the last band.
+    value = (F.when(text.rlike("^0*[0-9]{1,9}$"), text.try_cast("decimal(38,0)").try_cast("bigint"))
+             .when(text.rlike("^[0-9]+$"), F.lit(10**9).cast("bigint")))
     u = F.trim(unit)
     return (F.when(value.isNull(), F.lit(None).cast("bigint"))
             .when(u == "4", value)

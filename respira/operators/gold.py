@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from respira.functions.cleaning import AGE_BAND_LABELS, SEX_LABELS, UNKNOWN
-from respira.operators.joins import bounded_broadcast
 from respira.operators.metrics import locality_lookup
 from respira.operators.silver import SILVER_SQL, STUDY_END, STUDY_START, silver_from_tables
 from respira.session import new_output_dir
@@ -92,9 +91,7 @@ def fato_internacao_hospitalar(silver: DataFrame, municipalities: DataFrame,
                                start: dt.date = STUDY_START, end: dt.date = STUDY_END) -> DataFrame:
     """The admission fact: one row per Silver row, keys resolved to their unknown member when
     the value is missing or unmatched."""
-    known_codes = bounded_broadcast(
-        municipalities.select(F.col("municipality_code").alias("_known_code")).distinct(),
-        source=municipalities)
+    known_codes = municipalities.select(F.col("municipality_code").alias("_known_code")).distinct()
     in_range = F.col("admit_date").between(F.lit(start), F.lit(end))
     return (silver.join(known_codes, F.col("municipality_code") == F.col("_known_code"), "left")
             .select(
@@ -116,10 +113,8 @@ def enrich_locality(silver: DataFrame, municipalities: DataFrame) -> DataFrame:
 def enrich_time(silver: DataFrame, calendar: DataFrame) -> DataFrame:
     """Silver rows with calendar attributes of the admission date; dates outside the calendar
     keep their key and get null attributes."""
-    # A calendar holds one row per day of its period (3,653 for ten years); the bound check
-    # keeps a caller's much longer calendar from being broadcast.
-    days = bounded_broadcast(calendar.filter(F.col("date_key") != UNKNOWN_DATE_KEY)
-                             .select("date_key", "year", "quarter", "month", "period"))
+    days = (calendar.filter(F.col("date_key") != UNKNOWN_DATE_KEY)
+            .select("date_key", "year", "quarter", "month", "period"))
     return (silver.withColumn("date_key", date_key(F.col("admit_date")))
             .join(days, "date_key", "left"))
 

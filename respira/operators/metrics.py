@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from respira.operators.joins import bounded_broadcast
 from respira.operators.silver import SILVER_SQL, silver_from_tables, study_from_tables
 from respira.sources.tables import read_table
 
@@ -42,7 +41,7 @@ def locality_lookup(municipalities: DataFrame) -> DataFrame:
     grouped = (municipalities.groupBy("municipality_code")
                .agg(F.min("municipality_name").alias("municipality_name"),
                     F.min("uf").alias("uf"), F.min("region_name").alias("region_name")))
-    return bounded_broadcast(grouped, source=municipalities)
+    return grouped
 
 
 def with_locality(admissions: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -265,11 +264,12 @@ def stay_consistency(silver: DataFrame) -> DataFrame:
 def late_billing_lag(silver: DataFrame) -> DataFrame:
     """Months between admission and billing, with the number of admissions at each lag."""
     digits = "^[0-9]+$"
-    billed = F.col("ANO_CMPT").cast("int") * 12 + F.col("MES_CMPT").cast("int")
+    # Billing periods too long for a number have no lag; they are counted under null.
+    billed = F.col("ANO_CMPT").try_cast("int").cast("bigint") * 12 + F.col("MES_CMPT").try_cast("int")
     admitted = F.year("admit_date") * 12 + F.month("admit_date")
     return (silver.filter(F.col("admit_date").isNotNull() & F.col("ANO_CMPT").rlike(digits)
                           & F.col("MES_CMPT").rlike(digits))
-            .groupBy((billed - admitted).cast("int").alias("lag_months"))
+            .groupBy((billed - admitted).try_cast("int").alias("lag_months"))
             .agg(F.count("*").alias("admissions")))
 
 

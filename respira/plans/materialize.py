@@ -128,11 +128,7 @@ def materialize_incremental_job(spark: SparkSession, folder: str, load_id: int =
     return apply_incremental(spark, once, batch, replaced, twice)
 
 
-# A landing run between the two versions of a re-issued archive.
-DEFAULT_SNAPSHOT_LOAD = 66
-
-
-def snapshot_as_of_job(spark: SparkSession, folder: str, load_id: int = DEFAULT_SNAPSHOT_LOAD) -> DataFrame:
+def snapshot_as_of_job(spark: SparkSession, folder: str, load_id: int) -> DataFrame:
     return snapshot_as_of(read_table(spark, folder, "archive_files"),
                           read_table(spark, folder, "admissions_raw"), load_id)
 

@@ -83,3 +83,12 @@ def test_dates_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "a string")
     got = [r[0] for r in df.select(c.yyyymmdd_date(F.col("a"))).collect()]
     assert got == [py_date(v) for v in values]
+
+
+def test_single_values_neither_fail_nor_distort(spark):
+    """Hand-worked: one rounding of costs, ages that exceed any number, long billing years."""
+    row = spark.sql("select '1.004999999999' cost, '1.005' half, '9223372036854775807' age").select(
+        c.money(F.col("cost")).cast("string"), c.money(F.col("half")).cast("string"),
+        c.age_band(F.col("age"), F.lit("5")), c.age_band(F.lit("9" * 60), F.lit("4")),
+        c.age_band(F.lit("0" * 20 + "7"), F.lit("4")), c.age_band(F.lit("7"), F.lit("4"))).first()
+    assert tuple(row)[:4] == ("1.00", "1.01", "80+", "80+") and row[4] == row[5]

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tests.compare import assert_same
 CASES = [
     (mz.materialize_table_job, FATO_INTERNACAO_HOSPITALAR_SQL),
     (mz.materialize_incremental_job, FATO_INTERNACAO_HOSPITALAR_SQL),
-    (mz.snapshot_as_of_job, mz.SNAPSHOT_AS_OF_SQL),
+    (partial(mz.snapshot_as_of_job, load_id=66), mz.SNAPSHOT_AS_OF_SQL),
 ]
 
 
