@@ -69,7 +69,8 @@ def _refresh(spark, args) -> None:
 
 
 def _report(spark, args) -> None:
-    df = REPORTS[args.name](spark, args.tables)
+    options = {} if args.load_id is None else {"load_id": args.load_id}
+    df = REPORTS[args.name](spark, args.tables, **options)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
@@ -99,6 +100,7 @@ def parser() -> argparse.ArgumentParser:
     rep.add_argument("--tables", required=True)
     rep.add_argument("--out", help="write the report here as Parquet instead of printing it")
     rep.add_argument("--rows", type=int, default=50)
+    rep.add_argument("--load-id", type=int, help="landing run, for reports as of a run such as snapshot_as_of")
     return p
 
 

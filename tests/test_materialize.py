@@ -1,5 +1,3 @@
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +5,15 @@ from respira.operators.gold import FATO_INTERNACAO_HOSPITALAR_SQL
 from respira.plans import materialize as mz
 from tests.compare import assert_same
 
+
+def snapshot_after_run_66(spark, folder):
+    return mz.snapshot_as_of_job(spark, folder, load_id=66)
+
+
 CASES = [
     (mz.materialize_table_job, FATO_INTERNACAO_HOSPITALAR_SQL),
     (mz.materialize_incremental_job, FATO_INTERNACAO_HOSPITALAR_SQL),
-    (partial(mz.snapshot_as_of_job, load_id=66), mz.SNAPSHOT_AS_OF_SQL),
+    (snapshot_after_run_66, mz.SNAPSHOT_AS_OF_SQL),
 ]
 
 
