@@ -43,6 +43,7 @@ SILVER_INPUTS = {
     "sexo": ("SEXO",),
     "municipality_code": ("MUNIC_RES",),
     "procedure_code": ("PROC_REA",),
+    "hospital_municipality": ("MUNIC_MOV",),
     "N_AIH": ("N_AIH",),
     "ANO_CMPT": ("ANO_CMPT",),
     "MES_CMPT": ("MES_CMPT",),
@@ -99,6 +100,7 @@ def _silver_expressions() -> dict:
         "sexo": c.decode_sex(F.col("SEXO")),
         "municipality_code": c.trimmed_or_null(F.col("MUNIC_RES")),
         "procedure_code": c.trimmed_or_null(F.col("PROC_REA")),
+        "hospital_municipality": c.trimmed_or_null(F.col("MUNIC_MOV")),
         "N_AIH": F.col("N_AIH"),
         "ANO_CMPT": F.col("ANO_CMPT"),
         "MES_CMPT": F.col("MES_CMPT"),
@@ -266,6 +268,7 @@ silver0 AS (
          {sex_sql('SEXO')} AS sexo,
          {trimmed_sql('MUNIC_RES')} AS municipality_code,
          {trimmed_sql('PROC_REA')} AS procedure_code,
+         {trimmed_sql('MUNIC_MOV')} AS hospital_municipality,
          N_AIH, ANO_CMPT, MES_CMPT
   FROM cur
 ),

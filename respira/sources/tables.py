@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # The inputs of the hospital-admission lake: listing of landed archives, records decoded from
-# them, the upload log and two lookups.
+# them, the upload log, two lookups, the patient of each authorisation, and archives as bytes.
 TABLES = ("archive_files", "admissions_raw", "other_records", "publish_log",
-          "municipalities", "population")
+          "municipalities", "population", "aih_patients", "dbc_archives")
 
 
 def table_path(folder: str, name: str) -> str:
