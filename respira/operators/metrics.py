@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from respira.operators.silver import SILVER_SQL, silver_from_tables, study_from_tables
+from respira.operators.silver import (SILVER_SQL, filter_respiratory, silver_from_tables,
+                                      study_from_tables)
 from respira.sources.tables import read_table
 
 PANDEMIC_START = dt.date(2020, 3, 1)
@@ -48,6 +49,18 @@ def with_locality(admissions: DataFrame, municipalities: DataFrame) -> DataFrame
     return admissions.join(locality_lookup(municipalities), "municipality_code", "left")
 
 
+def respiratory_by_year_and_region(study: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Respiratory admissions per year and region of residence (null when unmatched): number, exact and
+    mean cost, mean stay and deaths."""
+    rows = with_locality(filter_respiratory(study), municipalities)
+    return (rows.groupBy(_year().alias("year"), "region_name")
+            .agg(F.count("*").alias("admissions"), F.sum("cost").cast(TOTAL_COST).alias("total_cost"),
+                 F.count("cost").alias("_priced"), F.avg("stay_days").alias("avg_stay"),
+                 F.count_if("death").alias("deaths"))
+            .select("year", "region_name", "admissions", "total_cost",
+                    _ratio(F.col("total_cost"), F.col("_priced")).alias("avg_cost"), "avg_stay", "deaths"))
+
+
 def admissions_by_period(study: DataFrame) -> DataFrame:
     """Admissions per (year, month) of admission with yearly subtotals and a grand total;
     level 0, 1 and 3 respectively. Counts are taken per month first, so the rollup's row
