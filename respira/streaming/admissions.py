@@ -1,11 +1,11 @@
 """Admission counts per admission month, kept up to date as decoded records stream in.
 
-Records are joined to the static listing of current archives (a stream-static join), so rows of
-superseded versions never count. Exact repeats of a record are removed with streaming
-de-duplication on (file_id, SEQUENCIA); its state lives in the checkpoint, so a restarted query
-neither skips nor repeats rows. Counts are keyed by admission month, not billing month, so a
-record billed years late still updates its own month. The running table is small (one row per
-month) and is rewritten whole by each micro-batch, which makes replaying a batch harmless.
+The stream counts records per archive and month, whatever the listing says. Each micro-batch then adds up
+the archives that are current now, so the rows of a superseded version leave the counts as soon as the
+listing names its successor. Exact repeats of a record count once: the state holds one bit per position in
+an archive, not one entry per record. Counts are keyed by admission month, not billing month, so a record
+billed years late still updates its own month. The result is small (one row per month) and is rewritten
+whole by each micro-batch, which makes replaying a batch harmless.
 """
 
 from __future__ import annotations
@@ -17,24 +17,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from respira.functions.cleaning import yyyymmdd_date
-from respira.operators.silver import RECORD_KEY, STUDY_END, STUDY_START
+from respira.operators.silver import STUDY_END, STUDY_START
 
 
-def admissions_by_month(records: DataFrame, current_files: DataFrame,
-                        start: dt.date = STUDY_START, end: dt.date = STUDY_END) -> DataFrame:
-    """Streaming (or batch) counts per (year, month) of admission for records of current
-    archives in [start, end]; ``current_files`` holds their file_id."""
+def positions_by_month(records: DataFrame, start: dt.date = STUDY_START,
+                       end: dt.date = STUDY_END) -> DataFrame:
+    """Per archive, admission month in [start, end] and block of 32,768 positions: a bitmap of the
+    positions (``SEQUENCIA``) seen."""
     admit = yyyymmdd_date(F.col("DT_INTER"))
-    # Rows sharing (file_id, SEQUENCIA) are copies, so filtering on the admission date before
-    # de-duplicating counts the same rows, while the de-duplication state holds only study
-    # admissions (key and date) instead of every record ever seen.
     return (records.select("file_id", "SEQUENCIA", admit.alias("admit_date"))
             .filter(F.col("admit_date").between(F.lit(start), F.lit(end)))
-            .join(current_files.select("file_id"), "file_id")
-            .dropDuplicates(RECORD_KEY)
-            .groupBy(F.year("admit_date").cast("int").alias("year"),
-                     F.month("admit_date").cast("int").alias("month"))
-            .agg(F.count("*").alias("admissions")))
+            .groupBy("file_id", F.year("admit_date").cast("int").alias("year"),
+                     F.month("admit_date").cast("int").alias("month"),
+                     F.bitmap_bucket_number("SEQUENCIA").alias("block"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("SEQUENCIA")).alias("positions")))
+
+
+def admissions_by_month(positions: DataFrame, current_files: DataFrame) -> DataFrame:
+    """Admissions per (year, month) over the archives in ``current_files`` (file_id)."""
+    return (positions.join(current_files.select("file_id"), "file_id", "left_semi")
+            .groupBy("year", "month").agg(F.sum(F.bitmap_count("positions")).alias("admissions")))
 
 
 def start_admissions_by_month(spark: SparkSession, source_dir: str, schema, current_files: DataFrame,
@@ -45,12 +47,11 @@ def start_admissions_by_month(spark: SparkSession, source_dir: str, schema, curr
     the same checkpoint, it continues with files that arrived since."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    counts = admissions_by_month(stream, current_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        admissions_by_month(batch, current_files).write.mode("overwrite").parquet(output)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(write)
+    return (positions_by_month(stream).writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**_trigger(every)).start())
 
 

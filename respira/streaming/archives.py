@@ -3,7 +3,7 @@
 Each micro-batch takes the newly landed listing rows, keeps those an ingestion run would list
 (directly in a year folder, '.dbc' or '.DBC'), the latest copy of a path within the batch, and
 publishes their records to the lake with dynamic partition overwrite, so a path landing again
-replaces its earlier output. Records come from decoding just the batch's archives (the default:
+replaces its earlier output, also when the new copy holds no records. Records come from decoding just the batch's archives (the default:
 each batch reads only what landed), or from tables of already decoded records. Files with no
 records get an error row in a table partitioned by batch id. Both writes replace exactly what the
 batch owns, so a batch replayed after a restart leaves the same result; the checkpoint records
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from respira.operators.audit import file_outcomes
-from respira.plans.lake import Sources, publish, sources_from_archives
+from respira.plans.lake import Sources, clear_emptied, publish, sources_from_archives
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, records: Sources | None, lake: str, errors: str,
@@ -38,6 +38,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, records: Sources | None, lake:
                              root).persist()
     ok_ids = outcomes.filter(F.col("converted")).select("file_id")
     publish(sources.restricted_to(ok_ids), lake, root)
+    clear_emptied(spark, outcomes.filter(~F.col("converted")), lake)
     (outcomes.filter(~F.col("converted"))
      .select("file_id", "path", "error", F.lit(batch_id).alias("batch_id"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -3,7 +3,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from respira.plans.lake import Sources, lake_partitions
-from respira.streaming.admissions import admissions_by_month, start_admissions_by_month
+from respira.streaming.admissions import admissions_by_month, positions_by_month, start_admissions_by_month
 from respira.streaming.archives import start_archive_ingest
 
 RECORD_SCHEMA = "file_id long, SEQUENCIA long, DT_INTER string, ANO_CMPT string"
@@ -28,7 +28,24 @@ def test_counts_survive_restart_and_ignore_repeats_and_old_versions(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [(2020, 1, 2), (2020, 2, 1)]
     batch = spark.createDataFrame(first + second, RECORD_SCHEMA)
-    assert got == sorted(tuple(r) for r in admissions_by_month(batch, current).collect())
+    assert got == sorted(tuple(r) for r in admissions_by_month(positions_by_month(batch), current).collect())
+
+
+def test_superseded_rows_leave_the_counts(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src, out, ckpt = f"{work}/src", f"{work}/out", f"{work}/ckpt"
+
+    def run(rows, current):
+        records = spark.createDataFrame(rows, RECORD_SCHEMA)
+        records.write.mode("append").parquet(src)
+        start_admissions_by_month(spark, src, records.schema, spark.createDataFrame(current, "file_id long"),
+                                  out, ckpt).awaitTermination()
+        return sorted(tuple(r) for r in spark.read.parquet(out).collect())
+
+    # Positions on both sides of a bitmap block's end.
+    first = [(1, n, "20200105", "2020") for n in (1, 32768, 32769)] + [(2, 1, "20200301", "2020")]
+    assert run(first, [(1,), (2,)]) == [(2020, 1, 3), (2020, 3, 1)]
+    assert run([(3, 1, "20200105", "2020")], [(3,), (2,)]) == [(2020, 1, 1), (2020, 3, 1)]
 
 
 def test_archive_stream_replaces_reissued_paths(spark):
@@ -58,6 +75,11 @@ def test_archive_stream_replaces_reissued_paths(spark):
     assert parts == [("SIH", "2020", "RDMA2001", 12, 1, 1)]
     errors = spark.read.parquet(run["errors"]).select("file_id").collect()
     assert [r.file_id for r in errors] == [11]
+    # The path lands once more, now without records: nothing of it stays.
+    (spark.createDataFrame([(13, "/land/2020/RDMA2001.dbc", 0, "2020-07-01 00:00:00", 6)], listing_schema)
+     .withColumn("modification_time", F.to_timestamp("modification_time")).write.mode("append").parquet(src))
+    start_archive_ingest(spark, src, listing.schema, sources, **run).awaitTermination()
+    assert lake_partitions(spark, run["lake"]).count() == 0
 
 
 def test_archive_stream_decodes_only_new_archives(spark):
