@@ -15,14 +15,14 @@ import sys
 from pyspark.sql import functions as F
 
 from respira.operators import archives, audit, bronze, gold, metrics, mortality, patients, quality, silver
-from respira.plans import conversion, lake, materialize
+from respira.plans import conversion, folders, lake, materialize
 from respira.session import build_session
 
 # Reports that take the folder of input tables and return a DataFrame.
 REPORTS = {
     name[: -len("_job")]: fn
     for module in (archives, audit, bronze, gold, metrics, mortality, patients, quality, silver, conversion,
-                   lake, materialize)
+                   folders, lake, materialize)
     for name, fn in vars(module).items()
     if name.endswith("_job") and callable(fn)
 }

@@ -1,7 +1,9 @@
 import tempfile
 
+import pytest
+
 from respira.operators import metrics
-from respira.plans.layers import refresh_layers, study_from_silver
+from respira.plans.layers import current_layers, refresh_layers, study_from_silver
 
 
 def test_reports_from_stored_silver_equal_reports_from_raw(spark, odd):
@@ -30,3 +32,20 @@ def test_refreshed_silver_equals_the_silver_job(spark, odd):
         return sorted((tuple(r) for r in df.collect()), key=repr)
 
     assert rows(stored) == rows(built)
+
+
+def test_failed_refresh_leaves_the_last_good_tables(spark, odd, monkeypatch):
+    from respira.plans import layers as module
+
+    target = tempfile.mkdtemp(prefix="layers-")
+    good = refresh_layers(spark, odd, target)
+    assert current_layers(spark, target) == good
+
+    def fail(report):
+        raise ValueError("gate")
+
+    monkeypatch.setattr(module, "enforce", fail)
+    with pytest.raises(ValueError):
+        refresh_layers(spark, odd, target)
+    assert current_layers(spark, target) == good
+    assert spark.read.parquet(good.silver).count() > 0
