@@ -172,16 +172,6 @@ def union_batches(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def keep_present_columns_per_file(records: DataFrame, columns, key: str = "file_id") -> DataFrame:
-    """The combined result of converting each file on its own and concatenating the outputs:
-    a column null in every row of a file is missing from that file's output. Computed with one
-    aggregation per file and a join on file_id rather than one DataFrame per file."""
-    flags = non_null_counts(records, columns, by=[key])
-    masked = [F.when(F.col(f"_f.{n}") > 0, F.col(f"_r.{n}")).alias(n) for n in columns]
-    return (records.alias("_r").join(flags.alias("_f"), key)
-            .select(*[F.col(f"_r.{n}") for n in records.columns if n not in columns], *masked))
-
-
 # ---------------------------------------------------------------------------------------------
 # Jobs over the raw tables in a folder.
 
@@ -255,9 +245,8 @@ def bronze_generic_records_job(spark: SparkSession, folder: str,
 
 def union_batches_job(spark: SparkSession, folder: str, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
     rows = records_of_listed(_t(spark, folder, "admissions_raw"), _t(spark, folder, "archive_files"), root)
-    rows = rows.filter(F.col("system") == "SIH").select(*(("file_id",) + ADMISSION_COLUMNS))
-    combined = keep_present_columns_per_file(rows, [n for n in ADMISSION_COLUMNS])
-    return combined.select("file_id", "SEQUENCIA", "CEP", "HOMONIMO", "NUM_FILHOS", "GESTAO")
+    # A column that one file's output lacks is null in its rows, which it already is here.
+    return rows.filter(F.col("system") == "SIH").select("file_id", "SEQUENCIA", "CEP", "HOMONIMO", "NUM_FILHOS", "GESTAO")
 
 
 # ---------------------------------------------------------------------------------------------

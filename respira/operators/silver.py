@@ -143,8 +143,9 @@ def study_from_tables(spark: SparkSession, folder: str, root: str = DEFAULT_LAND
 
 def write_silver(silver: DataFrame, target: str) -> None:
     """Write the Silver table partitioned by admission year (rows without a readable date go to
-    the null partition), so reports over some years read only those partitions."""
-    (silver.withColumn("admit_year", F.year("admit_date"))
+    the null partition), so reports over some years read only those partitions. Rows are gathered by
+    year first, large years over several tasks, so that not every task writes a file per year."""
+    (silver.withColumn("admit_year", F.year("admit_date")).hint("rebalance", F.col("admit_year"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("admit_year").parquet(target))
 

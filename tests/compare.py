@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         return ("f", None if math.isnan(v) else round(v, 9))
     if isinstance(v, decimal.Decimal):
-        return ("d", str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True else str(v))
+        return ("d", str(v.normalize()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
