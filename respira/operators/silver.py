@@ -202,8 +202,8 @@ def whole_sql(x: str) -> str:
 
 
 def money_sql(x: str) -> str:
-    return (f"CASE WHEN regexp_matches({x}, {NUMBER_SQL}) THEN try_cast(round(try_cast("
-            f"{strip_sql(x)} AS DECIMAL(38,10)), 2) AS DECIMAL(14,2)) END")
+    return (f"CASE WHEN regexp_matches({x}, {NUMBER_SQL}) THEN try_cast(try_cast("
+            f"{strip_sql(x)} AS DECIMAL(38,2)) AS DECIMAL(14,2)) END")
 
 
 def icd_sql(x: str) -> str:
