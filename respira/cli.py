@@ -35,18 +35,37 @@ def _print(table) -> None:
         print(*row, sep="\t")
 
 
+def _manifest(listing):
+    return (listing.withColumn("file_id", F.xxhash64("path", "modification_time"))
+            .withColumn("load_id", F.unix_timestamp("modification_time")))
+
+
 def _ingest(spark, args) -> None:
-    from respira.sources.archives import list_archives
+    from respira.sources.archives import list_archives, year_folders
 
-    manifest = (list_archives(spark, args.landing)
-                .withColumn("file_id", F.xxhash64("path", "modification_time"))
-                .withColumn("load_id", F.unix_timestamp("modification_time")))
-    run = lake.ingest_archives(spark, manifest, args.lake, root=args.landing, years=args.years)
+    run = lake.ingest_archives(spark, _manifest(list_archives(spark, args.landing)), args.lake, root=args.landing,
+                               years=args.years, folders=year_folders(spark, args.landing))
     _print(run.summary.orderBy("dir_year"))
     run.totals.show(truncate=False)
     _print(run.failures.orderBy("path"))
 
 
+def _ingest_folder(spark, args) -> None:
+    from respira.session import new_output_dir
+    from respira.sources.archives import list_folder
+
+    sources = lake.sources_from_archives(spark, _manifest(list_folder(spark, args.folder)),
+                                         new_output_dir(spark, "ingest-work"))
+    batch = spark.createDataFrame([(args.folder.rstrip("/"),)], "folder string")
+    _print(folders.ingest_folders(spark, sources, batch, args.lake))
+
+
+def _apply(spark, args) -> None:
+    batch, replaced = materialize.landed_batch(spark, args.tables, args.since)
+    table = materialize.apply_incremental(spark, args.fact, batch, replaced, args.out)
+    print(f"rows applied: {batch.count()}, rows in {args.out}: {table.count()}")
+
+
 def _land(spark, args) -> None:
     from respira.sources import listing as L
     from respira.sources.landing import land_raw
@@ -86,6 +105,14 @@ def parser() -> argparse.ArgumentParser:
     ing.add_argument("--landing", required=True, help="root holding four-digit year folders")
     ing.add_argument("--lake", required=True, help="lake URI (partitioned by system, year, source file)")
     ing.add_argument("--years", nargs="*", help="only these year folders")
+    one = sub.add_parser("ingest-folder", help="decode and publish the archives of one folder as one batch")
+    one.add_argument("--folder", required=True, help="folder holding the archives, whatever its name")
+    one.add_argument("--lake", required=True)
+    inc = sub.add_parser("apply", help="apply the archives landed after a run to a stored admission fact")
+    inc.add_argument("--tables", required=True, help="folder of input tables")
+    inc.add_argument("--fact", required=True, help="the fact as it stands; it is left unchanged")
+    inc.add_argument("--since", required=True, type=int, help="last landing run that the fact includes")
+    inc.add_argument("--out", required=True, help="new location of the updated fact")
     land = sub.add_parser("land", help="copy the archives of one type, state and year into the raw layer")
     land.add_argument("--tables", required=True, help="folder holding the archive_files listing")
     land.add_argument("--raw-root", required=True)
@@ -108,7 +135,7 @@ def parser() -> argparse.ArgumentParser:
 def main(argv=None) -> int:
     args = parser().parse_args(argv)
     spark = build_session("respira-" + args.command)
-    {"ingest": _ingest, "land": _land, "refresh": _refresh, "report": _report}[args.command](spark, args)
+    {"ingest": _ingest, "ingest-folder": _ingest_folder, "apply": _apply, "land": _land, "refresh": _refresh, "report": _report}[args.command](spark, args)
     return 0
 
 

@@ -86,6 +86,13 @@ def incremental_batch(archive_files: DataFrame, admissions_raw: DataFrame,
     return fact_for_listing(archive_files, records, municipalities, root), replaced
 
 
+def landed_batch(spark: SparkSession, folder: str, load_id: int,
+                 root: str = DEFAULT_LANDING_ROOT) -> tuple[DataFrame, DataFrame]:
+    """``incremental_batch`` of the tables in ``folder``, built once and stored."""
+    batch, replaced = incremental_batch(*_inputs(spark, folder), load_id, root)
+    return materialize_table(batch, new_output_dir(spark, "fact-batch")), replaced
+
+
 def snapshot_as_of(archive_files: DataFrame, admissions_raw: DataFrame, load_id: int) -> DataFrame:
     """Records of each path's latest version landed up to run ``load_id``, each record once."""
     versions = L.listing_as_of(archive_files, load_id).select("file_id", "path", "load_id")
@@ -121,7 +128,7 @@ def materialize_incremental_job(spark: SparkSession, folder: str, load_id: int =
     base = new_output_dir(spark, "fact-base")
     upto = files.filter(F.col("load_id") <= load_id)
     materialize_table(fact_for_listing(upto, raw, muni, root), base)
-    batch, replaced = incremental_batch(files, raw, muni, load_id, root)
+    batch, replaced = landed_batch(spark, folder, load_id, root)
     once = new_output_dir(spark, "fact-applied")
     apply_incremental(spark, base, batch, replaced, once)
     twice = new_output_dir(spark, "fact-replayed")

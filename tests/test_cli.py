@@ -1,6 +1,10 @@
+import os
 import tempfile
 
 from respira import cli
+from respira.plans import materialize
+from respira.sources.tables import read_table
+from tests.dbc_encode import dbc_bytes, dbf_bytes
 
 
 def test_report_command_writes_parquet(spark, sf001):
@@ -13,3 +17,28 @@ def test_report_command_writes_parquet(spark, sf001):
 def test_every_registered_report_is_reachable():
     for name in ("admissions_cube", "year_summary", "gold_quality_gate", "load_diff", "snapshot_as_of"):
         assert name in cli.REPORTS
+
+
+def test_ingest_folder_takes_a_folder_of_any_name(spark, capsys):
+    base = tempfile.mkdtemp(prefix="cli-")
+    folder = os.path.join(base, "extra")
+    os.makedirs(folder)
+    # Made-up archives for the test: one with two records, one empty.
+    table = dbf_bytes([("SEXO", "C", 1), ("DT_INTER", "C", 8)],
+                      [{"SEXO": "1", "DT_INTER": "20200105"}, {"SEXO": "3", "DT_INTER": "20200106"}])
+    for name, data in (("RDMA2001.dbc", dbc_bytes(table)), ("RDMA2002.dbc", b"")):
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(data)
+    assert cli.main(["ingest-folder", "--folder", folder, "--lake", base + "/lake"]) == 0
+    assert capsys.readouterr().out.splitlines()[-1].split("\t") == [folder, "extra", "2", "1", "1", "1", "2"]
+
+
+def test_apply_brings_a_stored_fact_up_to_date(spark, odd):
+    base = tempfile.mkdtemp(prefix="cli-")
+    files, raw, towns = (read_table(spark, odd, n) for n in ("archive_files", "admissions_raw", "municipalities"))
+    root = materialize.DEFAULT_LANDING_ROOT
+    materialize.fact_for_listing(files.filter("load_id <= 60"), raw, towns, root).write.parquet(base + "/old")
+    assert cli.main(["apply", "--tables", odd, "--fact", base + "/old", "--since", "60", "--out", base + "/new"]) == 0
+    full = materialize.fact_for_listing(files, raw, towns, root)
+    new = spark.read.parquet(base + "/new")
+    assert new.exceptAll(full).isEmpty() and full.exceptAll(new).isEmpty()
