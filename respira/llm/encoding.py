@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from functools import cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -49,16 +50,16 @@ class WordEncoder:
     def _places(self, texts: Texts) -> np.ndarray:
         """For each word, its place among the remembered ones."""
         keys, at, back = np.unique(texts.fingerprints(), return_index=True, return_inverse=True)
-        if len(self.place) + len(keys) > REMEMBERED:
+        new = [i for i, key in enumerate(keys.tolist()) if key not in self.place]
+        if len(self.place) + len(new) > REMEMBERED:
             self._forget()
+            new = list(range(len(keys)))
         known = self.place
-        new = [i for i, key in enumerate(keys.tolist()) if key not in known]
         if new:
-            words = [texts.word(i).decode("utf-8", "replace") for i in at[new].tolist()]
-            for key, found in zip(keys[new].tolist(), self._encode(words), strict=True):
-                known[key] = len(known)
-                self.ids.extend(found.ids)
-                self.ends.append(len(self.ids))
+            found = [x.ids for x in self._encode(texts.words(at[new]))]
+            known.update(zip(keys[new].tolist(), range(len(known), len(known) + len(new)), strict=True))
+            self.ends.extend((len(self.ids) + np.cumsum([len(x) for x in found])).tolist())
+            self.ids.extend(chain.from_iterable(found))
         return np.fromiter(map(known.__getitem__, keys.tolist()), np.int64, len(keys))[back]
 
     def lengths(self, texts: Texts) -> np.ndarray:

@@ -111,8 +111,12 @@ class Texts:
             at = to
         return mix(out)
 
-    def word(self, i: int) -> bytes:
-        return self.data[self.starts[i]:self.ends[i]].tobytes()
+    def words(self, places: np.ndarray) -> list[str]:
+        """The words at ``places``, decoded together."""
+        starts, lengths = self.starts[places], self.ends[places] - self.starts[places] + 1
+        data = self.data.take(ranges(starts, lengths), mode="clip")
+        data[np.cumsum(lengths) - 1] = ord(" ")
+        return data.tobytes().decode("utf-8", "replace").split(" ")[:-1]
 
 
 def factors(n: int, seed: int = 0) -> np.ndarray:

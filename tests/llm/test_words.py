@@ -1,3 +1,4 @@
+import numpy as np
 import re
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ def test_words_and_fingerprints(texts, limit):
     found, prints = [], {}
     for at, to, part in slices(pa.record_batch([column], ["text"]), limit=limit):
         assert len(part) == to - at
-        words = [part.word(i).decode() for i in range(len(part.starts))]
+        words = part.words(np.arange(len(part.starts)))
         found += [words[a:b] for a, b in zip(part.first[:-1], part.first[1:])]
         for word, value in zip(words, part.fingerprints(lower=True).tolist()):
             prints.setdefault(word.replace("A", "a").replace("B", "b"), set()).add(value)
