@@ -13,6 +13,7 @@ import binascii
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,6 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u\{?([0-9A-Fa-f]{4,6})\}?|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
-_CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 # Compressed data is unpacked in pieces that overlap, so a small text can't fill the memory.
 PIECE, OVERLAP = 4 << 20, 4 << 10
 
@@ -120,17 +120,13 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
             data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), validate=True)
         except binascii.Error:
             continue
+        texts = [data.decode("utf-8", "replace")]
+        # Plain text can begin like compressed data, so it is read both ways.
         if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
-            texts = _inflate(data)
-        else:
-            try:
-                texts = iter([data.decode()])
-            except UnicodeDecodeError:
-                continue
+            texts = chain(texts, _inflate(data))
         start, end = layer.span(*match.span())
         for text in texts:
-            if text and not _CONTROL.search(text):
-                yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
+            yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
 
 
 def _unwrap(layer: Layer) -> Iterator[Layer]:

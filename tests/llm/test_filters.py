@@ -2,7 +2,9 @@
 
 import base64
 import gzip
+import io
 import math
+import tarfile
 from urllib.parse import quote
 
 import pytest
@@ -24,6 +26,18 @@ def test_secrets_in_nested_layers():
     assert secrets.find("") == [] and secrets.find("%41%zz \\u00 %ff") == []
 
 
+def test_secrets_beside_bytes_that_are_no_text():
+    secret = b"password=hunter22x"  # made up for the test
+    archive = io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w:gz") as tar:
+        entry = tarfile.TarInfo("settings")
+        entry.size = len(secret)
+        tar.addfile(entry, io.BytesIO(secret))
+    for data in (archive.getvalue(), b"\x1b[31mred\x1b[0m " + secret, b"\xff\xfe " + secret, b"x " + secret):
+        wrapped = base64.b64encode(data).decode().rstrip("=")
+        assert secrets.find(wrapped) == [("assign", 0, len(wrapped), 1)]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 37), f"s{i % 4}" if i % 4 else None) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
