@@ -1,7 +1,7 @@
 """Secret scans: credentials in whole texts, also where they are wrapped in encodings.
 
 A worklist holds the layers of a text still to be read. Each layer is scanned, then unwrapped: URL and
-Unicode escapes give the whole layer anew, base64 runs and the compressed data in them give layers of
+Unicode escapes give the whole layer anew, base64 runs (also wrapped into lines) and the compressed data in them give layers of
 their own. A layer seen before is dropped, so the list runs empty at a fixpoint, and cycles end. Every
 character of a layer knows the span of the text it came from.
 """
@@ -13,7 +13,6 @@ import binascii
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +30,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u\{?([0-9A-Fa-f]{4,6})\}?|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
+# A base64 run with the lines that continue it. Of a continuing line, at most padding and a closing mark follow.
+_BASE64 = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+
+                         (?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++
+                            (?=={0,2}(?:["'`<)\]},;]|[\x20\t]*+(?:[\r\n]|\Z))))*+""", re.VERBOSE)
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+LEAST_RUN = 16
 # Compressed data is unpacked in pieces that overlap, so a small text can't fill the memory.
 PIECE, OVERLAP = 4 << 20, 4 << 10
 
@@ -113,20 +117,43 @@ def _inflate(data: bytes) -> Iterator[str]:
         tail, rest = piece[-OVERLAP:], reader.unconsumed_tail
 
 
+def _runs(lines: list[re.Match]) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of the runs that neighbouring lines can form.
+
+    A block has equally long lines and a shorter last one; its lines can also be runs of their own, one
+    below the other. Wrapped data can also have a shorter first line, after a name: then all are one run.
+    """
+    start = 0
+    for i in range(1, len(lines) + 1):
+        if i == len(lines) or len(lines[i][0]) > len(lines[i - 1][0]) or len(lines[i - 1][0]) < len(lines[start][0]):
+            block = [x[0] for x in lines[start:i]]
+            for run in ("".join(block), *block[1:]):
+                yield lines[start].start(), lines[i - 1].end(), run
+            start = i
+    if len(lines[0][0]) < max(len(x[0]) for x in lines):
+        yield lines[0].start(), lines[-1].end(), "".join(x[0] for x in lines)
+
+
+def _decoded(run: str) -> Iterator[str]:
+    """The texts that a base64 run stands for."""
+    run = run.replace("-", "+").replace("_", "/")
+    try:
+        data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), validate=True)
+    except binascii.Error:
+        return
+    yield data.decode("utf-8", "replace")
+    # Plain text can begin like compressed data, so it is read both ways.
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
+        yield from _inflate(data)
+
+
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
     for match in _BASE64.finditer(layer.text):
-        run = match[0].replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), validate=True)
-        except binascii.Error:
-            continue
-        texts = [data.decode("utf-8", "replace")]
-        # Plain text can begin like compressed data, so it is read both ways.
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
-            texts = chain(texts, _inflate(data))
-        start, end = layer.span(*match.span())
-        for text in texts:
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
+        for first, last, run in _runs(list(_LINE.finditer(layer.text, *match.span()))):
+            if len(run) >= LEAST_RUN:
+                start, end = layer.span(first, last)
+                for text in _decoded(run):
+                    yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
 
 
 def _unwrap(layer: Layer) -> Iterator[Layer]:

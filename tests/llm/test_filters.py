@@ -38,6 +38,28 @@ def test_secrets_beside_bytes_that_are_no_text():
         assert secrets.find(wrapped) == [("assign", 0, len(wrapped), 1)]
 
 
+@pytest.mark.parametrize("width, gap", [(76, "\n"), (64, "\r\n    ")])
+def test_secrets_in_wrapped_base64(width, gap):
+    filler = "".join(f"{i * i} " for i in range(300))
+    plain = f"{filler}password=hunter22x-{'long' * 30} {filler}".encode()  # made up for the test
+    for data in (plain, gzip.compress(plain)):
+        run = base64.b64encode(data).decode().rstrip("=")
+        block = gap.join(run[i:i + width] for i in range(0, len(run), width))
+        for before in ("", "some-longer-words\n", "key: "):
+            text = f"{before}{block}\nThe end"
+            assert ("assign", len(before), len(before) + len(block), 1) in secrets.find(text)
+        late = run[:40] + gap + gap.join(run[i:i + width] for i in range(40, len(run), width))
+        assert ("assign", 5, 5 + len(late), 1) in secrets.find(f"key: {late}")
+
+
+def test_base64_runs_below_each_other_are_all_read():
+    secret = base64.b64encode(gzip.compress(b"password=hunter22x", mtime=0)).decode().rstrip("=")  # made up for the test
+    other = base64.b64encode(b"a" * (len(secret) * 3 // 4)).decode().rstrip("=")
+    assert secrets.find(f"{other}\n{secret}") and secrets.find(f"{secret}\n{other}")
+    assert secrets.find(f"some-longer-words\n{secret}") == [("assign", 18, 18 + len(secret), 1)]
+    assert secrets.find(f"{secret}\nname: x") == secrets.find(f"{secret}\nNAME=x") == [("assign", 0, len(secret), 1)]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 37), f"s{i % 4}" if i % 4 else None) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
