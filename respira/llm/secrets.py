@@ -29,7 +29,7 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"\\u\{?([0-9A-Fa-f]{4,6})\}?|\\U([0-9A-Fa-f]{8})|\\x([0-9A-Fa-f]{2})")
+_UNICODE = re.compile(r"\\(?:u\{([0-9A-Fa-f]+)\}|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|x([0-9A-Fa-f]{2}))")
 # A base64 run with the lines that continue it. Of a continuing line, at most padding and a closing mark follow.
 _BASE64 = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+
                          (?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++
@@ -81,7 +81,7 @@ def _url_characters(match: re.Match) -> tuple[str, list[int]]:
 
 
 def _unicode_character(match: re.Match) -> tuple[str, list[int]]:
-    code = int(match[1] or match[2] or match[3], 16)
+    code = int(match[match.lastindex], 16)
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "\ufffd", [len(match[0])]
 
 

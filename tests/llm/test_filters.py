@@ -38,6 +38,12 @@ def test_secrets_beside_bytes_that_are_no_text():
         assert secrets.find(wrapped) == [("assign", 0, len(wrapped), 1)]
 
 
+def test_secrets_after_unicode_escapes():
+    for text in (r"token\u003d8f3a9c1b77", r"\u0070assword=8f3a9c1b77", r"\u0074oken\u{3d}8f3a9c1b77",
+                 r"token\u{00003D}8f3a9c1b77"):  # made up for the test
+        assert secrets.find(text) == [("assign", 0, len(text), 1)]
+
+
 @pytest.mark.parametrize("width, gap", [(76, "\n"), (64, "\r\n    ")])
 def test_secrets_in_wrapped_base64(width, gap):
     filler = "".join(f"{i * i} " for i in range(300))
