@@ -91,7 +91,10 @@ def shared_shingles(docs: DataFrame, width: int, percent: int, common: int, grou
         values, ids, sizes, often = (np.concatenate(x) for x in zip(
             *unpack(table, [np.uint64, np.int64, np.uint32, np.uint32]), strict=True))
         order = np.lexsort((values, often, ids))
-        values, ids, sizes, often = values[order], ids[order], sizes[order].astype(np.int64), often[order]
+        values, ids = values[order], ids[order]
+        # Rows that repeat a document bring its shingles again.
+        new = np.append(True, (values[1:] != values[:-1]) | (ids[1:] != ids[:-1]))[:len(ids)]
+        values, ids, sizes, often = values[new], ids[new], sizes[order][new].astype(np.int64), often[order][new]
         heads = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])) if len(ids) else np.zeros(0, np.int64)
         rows = []
         for start, end in zip(heads.tolist(), np.append(heads[1:], len(ids)).tolist()):
@@ -225,9 +228,17 @@ def shingle_counts(docs: DataFrame, width: int) -> DataFrame:
 
 
 def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller ``doc_id``."""
+    """The documents without those that have a near duplicate with a smaller ``doc_id``.
+
+    Of rows that repeat a ``doc_id`` one stays; rows without ``doc_id`` all stay.
+    """
     more = find_groups(spark, docs).select(F.col("doc_id").alias("_more"))
-    return docs.join(more, docs.doc_id == more["_more"], "left_anti")
+    repeated = (docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_more")).agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1").select("_more"))
+    # Only texts of repeated rows are grouped; the others are not moved for it.
+    single = docs.join(more.unionByName(repeated), docs.doc_id == F.col("_more"), "left_anti")
+    first = docs.join(repeated.join(more, "_more", "left_anti"), docs.doc_id == F.col("_more"), "left_semi")
+    return single.unionByName(first.dropDuplicates(["doc_id"]))
 
 
 def similar_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,3 +45,14 @@ def test_empty_and_keyless(spark):
     assert similar.find_groups(spark, docs).count() == 0
     assert similar.find_groups(spark, docs.limit(0)).count() == 0
     assert similar.keep_one(spark, docs).count() == 3
+
+
+def test_repeated_rows_count_once(spark):
+    """Two documents share a third of their words; each comes three times."""
+    one, two = (" ".join(f"{name}{i}" if i > 20 else f"both{i}" for i in range(60)) for name in "ab")
+    rows = [(1, one), (2, two)] * 3 + [(3, one), (3, one), (4, "alone"), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    groups = similar.find_groups(spark, docs).collect()
+    assert [(r.doc_id, r.component_id) for r in groups] == [(3, 1)]
+    kept = [(r.doc_id, r.text) for r in similar.keep_one(spark, docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (4, "alone"), (None, one), (None, one)], key=str)
