@@ -88,6 +88,14 @@ def _refresh(spark, args) -> None:
         print(f"{name}: {path}")
 
 
+def _update(spark, args) -> None:
+    from respira.plans.incremental import refresh
+    from respira.sources.tables import read_table
+
+    tables = [read_table(spark, args.tables, n) for n in ("archive_files", "admissions_raw", "municipalities")]
+    _print(refresh(spark, *tables, args.lake).filter("action != 'unchanged'").orderBy("path"))
+
+
 def _report(spark, args) -> None:
     options = {} if args.load_id is None else {"load_id": args.load_id}
     df = REPORTS[args.name](spark, args.tables, **options)
@@ -123,6 +131,9 @@ def parser() -> argparse.ArgumentParser:
     ref = sub.add_parser("refresh", help="write the Bronze, Silver and Gold layers (quality gate enforced)")
     ref.add_argument("--tables", required=True, help="folder of input tables")
     ref.add_argument("--target", required=True, help="where the layers are written")
+    upd = sub.add_parser("update", help="bring all layers up to date, redoing only new and re-issued archives")
+    upd.add_argument("--tables", required=True, help="folder of input tables")
+    upd.add_argument("--lake", required=True, help="layers kept by earlier updates; built by the first one")
     rep = sub.add_parser("report", help="run one report over a folder of input tables")
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True)
@@ -135,7 +146,8 @@ def parser() -> argparse.ArgumentParser:
 def main(argv=None) -> int:
     args = parser().parse_args(argv)
     spark = build_session("respira-" + args.command)
-    {"ingest": _ingest, "ingest-folder": _ingest_folder, "apply": _apply, "land": _land, "refresh": _refresh, "report": _report}[args.command](spark, args)
+    {"ingest": _ingest, "ingest-folder": _ingest_folder, "apply": _apply, "land": _land, "refresh": _refresh,
+     "update": _update, "report": _report}[args.command](spark, args)
     return 0
 
 
