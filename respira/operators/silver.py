@@ -47,6 +47,7 @@ SILVER_INPUTS = {
     "N_AIH": ("N_AIH",),
     "ANO_CMPT": ("ANO_CMPT",),
     "MES_CMPT": ("MES_CMPT",),
+    "stays_on": ("COBRANCA",),
 }
 FULL_SILVER = tuple(SILVER_INPUTS)
 
@@ -104,6 +105,8 @@ def _silver_expressions() -> dict:
         "N_AIH": F.col("N_AIH"),
         "ANO_CMPT": F.col("ANO_CMPT"),
         "MES_CMPT": F.col("MES_CMPT"),
+        # Billing reasons 20 to 29: the account is closed, but the patient stays in hospital.
+        "stays_on": F.trim("COBRANCA").startswith("2"),
     }
 
 
