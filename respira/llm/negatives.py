@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,7 +161,7 @@ def build_index(rows: DataFrame, scale: int) -> tuple[DataFrame, int]:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column("embedding")
-            if len(sizes := set(pa.compute.list_value_length(vectors).to_pylist())) > 1:
+            if len(sizes := set(pc.list_value_length(vectors).to_pylist())) > 1:
                 raise ValueError(f"vectors of different lengths: {sorted(sizes)}")
             whole = np.floor(scale * vectors.flatten().to_numpy().astype(float)).reshape(batch.num_rows, -1)
             codes = [x.tobytes() for x in encode(whole)] if batch.num_rows else []

@@ -20,6 +20,7 @@ from itertools import islice
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,9 +30,10 @@ from respira.sources.tables import table_path
 
 SPACE = "▁"
 # Characters of distinct parts that a task remembers before it starts afresh.
-REMEMBERED = 16_000_000
-# Characters of text encoded, and tokens decoded, at once.
+REMEMBERED = 6_000_000
+# Bytes of text, or tokens, taken at once.
 SLICE = 1 << 20
+PARTS = 1 << 17
 # What the parts of a probe text must give; checked against the library when a model is loaded.
 PROBES = ("Two  words,\n\tthree   lines \n", "ﬁ １ é 数字 😀 <s> ▁x", " ")
 
@@ -55,12 +57,12 @@ class PieceEncoder:
             raise ValueError("only models with byte pieces and spaces at the start of pieces are supported")
         self.ids = {names[i]: i for i in plain}
         self.scores = {names[i]: library.get_score(i) for i in plain}
-        self.fits = lru_cache(1 << 20)(lambda left, right: self.merge(left + right) == [left, right])
+        self.fits = lru_cache(1 << 18)(lambda left, right: self.merge(left + right) == [left, right])
         # Pieces that merging never leaves whole can't occur.
         self.pieces = [x for x in self.ids if len(x) > 1 and self.merge(x) == [x]]
         self.longest = ahocorasick.Automaton()
-        for i, piece in enumerate(self.pieces):
-            self.longest.add_word(piece, i)
+        for piece in self.pieces:
+            self.longest.add_word(piece, (len(piece) - 1, piece))
         self.longest.make_automaton()
         known = set(self.pieces)
         self.shorter = {x: next((x[:n] for n in range(len(x) - 1, 1, -1) if x[:n] in known), x[0]) for x in self.pieces}
@@ -84,27 +86,26 @@ class PieceEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text, found by backtracking."""
-        longest = array("i", [-1]) * len(text)
-        for end, i in self.longest.iter(text):
+        longest = list(text)
+        for end, (back, piece) in self.longest.iter(text):
             # Ends come in rising order, so the longest piece from each start is set last.
-            longest[end + 1 - len(self.pieces[i])] = i
+            longest[end - back] = piece
         failed = bytearray(len(text) + 1)
         found: list[str] = []
-        at, piece = 0, None
-        while at < len(text):
-            if piece is None:
-                piece = self.pieces[longest[at]] if longest[at] >= 0 else text[at]
-            while piece and (failed[at + len(piece)] or (found and not self.fits(found[-1], piece))):
+        at, piece, fits = 0, longest[0], self.fits
+        while True:
+            while piece and (failed[at + len(piece)] or (found and not fits(found[-1], piece))):
                 piece = self.shorter.get(piece)
             if piece:
                 found.append(piece)
                 at += len(piece)
-                piece = None
+                if at == len(text):
+                    return found
+                piece = longest[at]
             else:
                 failed[at] = 1
                 at -= len(found[-1])
-                piece = self.shorter.get(found.pop(), "")
-        return found
+                piece = self.shorter.get(found.pop())
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
@@ -126,7 +127,7 @@ class PieceEncoder:
         ids, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts):
             parts = self.parts.finditer(SPACE + text.replace(" ", SPACE)) if text else iter(())
-            while some := [x.group() for x in islice(parts, SLICE)]:
+            while some := [x.group() for x in islice(parts, PARTS)]:
                 if self.held > REMEMBERED:
                     self._forget()
                 self._learn([x for x in dict.fromkeys(some) if x not in self.place])
@@ -180,8 +181,8 @@ def decoder(model: bytes) -> PieceDecoder:
     return PieceDecoder(model)
 
 
-def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id`` and ``ids`` of each whole text.
+def encode_texts(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` of each whole text; with ``decoded`` also the ``text`` that the ids stand for.
 
     Every input row gives one row, repeated rows too. A null or empty text has no ids; a null ``doc_id``
     stays null; other columns are not read.
@@ -189,27 +190,35 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(model)
         for batch in batches:
-            for part in _slices(batch, pa.compute.binary_length(batch.column("text"))):
+            for part in _slices(batch, pc.binary_length(batch.column("text"))):
                 ids, sizes = to_ids.encode([x or "" for x in part.column("text").to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(ids))], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    if decoded:
+        # In the same worker, so that the ids are handed over only once.
+        return docs.mapInArrow(lambda batches: _decode(encode(batches), model), DECODED)
+    return docs.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they stand for; null ids stand for an empty text. Bytes that
     are no valid UTF-8 become replacement characters."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_text = decoder(model)
-        for batch in batches:
-            for part in _slices(batch, pa.compute.list_value_length(batch.column("ids"))):
-                texts = [to_text.decode(np.asarray(x.values if x.is_valid else [], np.int64)) for x in part.column("ids")]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decode(batches, model), DECODED)
+
+
+DECODED = "doc_id long, ids array<int>, text string"
+
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    to_text = decoder(model)
+    for batch in batches:
+        for part in _slices(batch, pc.list_value_length(batch.column("ids"))):
+            texts = [to_text.decode(np.asarray(x.values if x.is_valid else [], np.int64)) for x in part.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
 
 def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -227,7 +236,7 @@ def piece_digests_job(spark: SparkSession, folder: str, model_file: str | None =
     """Every document encoded and decoded again: its number of tokens, and digests of the ids and the text."""
     model = model_bytes(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = spark.read.parquet(table_path(folder, "documents"))
-    return decode_texts(encode_texts(docs, model), model).select(
+    return encode_texts(docs, model, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def whole_vectors(rows: DataFrame, scale: int, shift: int) -> DataFrame:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column("embedding")
-            sizes = set(pa.compute.list_value_length(vectors).to_pylist())
+            sizes = set(pc.list_value_length(vectors).to_pylist())
             if len(sizes) > 1:
                 raise ValueError(f"vectors of different lengths: {sorted(sizes)}")
             x = np.floor(scale * vectors.flatten().to_numpy().astype(float)).astype(np.int64) + shift
