@@ -15,7 +15,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
-from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -30,10 +29,9 @@ from respira.sources.tables import table_path
 
 SPACE = "▁"
 # Characters of distinct parts that a task remembers before it starts afresh.
-REMEMBERED = 6_000_000
+REMEMBERED = 16_000_000
 # Bytes of text, or tokens, taken at once.
 SLICE = 1 << 20
-PARTS = 1 << 17
 # What the parts of a probe text must give; checked against the library when a model is loaded.
 PROBES = ("Two  words,\n\tthree   lines \n", "ﬁ １ é 数字 😀 <s> ▁x", " ")
 
@@ -69,6 +67,7 @@ class PieceEncoder:
         # Characters in longer pieces may join their neighbours; any other stands alone.
         joining = re.escape("".join(sorted(set("".join(self.pieces)) - {SPACE})))
         self.parts = re.compile(f"{SPACE}*[{joining}]+|{SPACE}+|[^{SPACE}]") if joining else re.compile(f"{SPACE}+|.", re.S)
+        self.cuts = re.compile(f"(?<!{SPACE}){SPACE}")
         self._forget()
         for probe in PROBES:
             if self.encode([probe])[0].tolist() != library.encode(probe):
@@ -113,28 +112,37 @@ class PieceEncoder:
 
     def _learn(self, parts: list[str]) -> None:
         for part in parts:
-            for piece in self.split(part):
-                if piece in self.ids:
-                    self.found.append(self.ids[piece])
-                else:
-                    self.found.extend(self.bytes[x] for x in piece.encode())
+            pieces = self.split(part)
+            try:
+                self.found.extend([self.ids[x] for x in pieces])
+            except KeyError:
+                for x in pieces:
+                    self.found.extend([self.ids[x]] if x in self.ids else [self.bytes[y] for y in x.encode()])
             self.ends.append(len(self.found))
             self.place[part] = len(self.place)
             self.held += len(part)
 
+    def _parts(self, text: str) -> Iterator[list[str]]:
+        """Runs of parts; a long text is cut before a space that follows another character."""
+        at = 0
+        while at < len(text):
+            cut = self.cuts.search(text, at + SLICE)
+            to = cut.start() if cut else len(text)
+            yield self.parts.findall(text, at, to)
+            at = to
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the number of ids of each text."""
         ids, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
         for row, text in enumerate(texts):
-            parts = self.parts.finditer(SPACE + text.replace(" ", SPACE)) if text else iter(())
-            while some := [x.group() for x in islice(parts, PARTS)]:
+            for some in self._parts(SPACE + text.replace(" ", SPACE) if text else ""):
                 if self.held > REMEMBERED:
                     self._forget()
                 self._learn([x for x in dict.fromkeys(some) if x not in self.place])
                 places = np.fromiter(map(self.place.__getitem__, some), np.int64, len(some))
                 ends = np.frombuffer(self.ends, np.int64)
-                lengths = ends[places + 1] - ends[places]
-                ids.append(np.frombuffer(self.found, np.int32)[ranges(ends[places], lengths)])
+                starts = ends[places]
+                ids.append(np.frombuffer(self.found, np.int32)[ranges(starts, ends[places + 1] - starts)])
                 sizes[row] += len(ids[-1])
                 del ends
         return np.concatenate(ids), sizes
