@@ -9,6 +9,7 @@ interval can't reach the wanted ranks are passed over; all others are scored exa
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from respira.session import new_output_dir
 
-CODES = 4
+CODES = 6
 # Anchors are cut into whole steps of 2^-7 of their range, so that their products are counted bits.
 ANCHOR_BITS = 7
 # Anchors compared with all rows in one pass. Their vectors and results are held by the driver and each task.
 PASS_ANCHORS = 50_000
-BLOCK_ANCHORS, BLOCK_ROWS = 128, 4096
+BLOCK_ANCHORS, BLOCK_ROWS = 64, 1024
+MISSING = np.iinfo(np.int64).min
 INDEX = "vec_id long, label long, code binary"
 
 
@@ -33,8 +35,10 @@ def layout(width: int) -> np.dtype:
                      ("along", "<f8", (CODES,)), ("rest", "<f8")])
 
 
-def rotation(width: int) -> np.ndarray:
-    return np.linalg.qr(np.random.default_rng(width).normal(size=(width, width)))[0]
+@cache
+def rotations(width: int) -> np.ndarray:
+    """A rotation for each code. What one code leaves over looks random again after the next rotation."""
+    return np.linalg.qr(np.random.default_rng(width).normal(size=(CODES, width, width)))[0]
 
 
 def _words(bits: np.ndarray) -> np.ndarray:
@@ -48,13 +52,14 @@ def encode(whole: np.ndarray) -> np.ndarray:
     """Codes of whole-number vectors, one per row."""
     out = np.zeros(len(whole), layout(whole.shape[1]))
     out["whole"] = whole
-    rest = whole @ rotation(whole.shape[1])
-    for i in range(CODES):
-        up = rest > 0
+    rest = whole.astype(float)
+    for i, turn in enumerate(rotations(whole.shape[1])):
+        turned = rest @ turn
+        up = turned > 0
         out["codes"][:, i] = _words(up)
-        along = np.abs(rest).mean(1)
+        along = np.abs(turned).mean(1)
         out["along"][:, i] = along
-        rest = rest - np.where(up, along[:, None], -along[:, None])
+        rest = (turned - np.where(up, along[:, None], -along[:, None])) @ turn.T
     out["rest"] = np.linalg.norm(rest, axis=1)
     return out
 
@@ -64,31 +69,33 @@ class Anchors:
 
     def __init__(self, rows: np.ndarray):
         self.whole = rows["whole"].astype(np.int64)
-        turned = self.whole @ rotation(self.whole.shape[1])
-        self.low = turned.min(1)
-        self.step = np.maximum(np.ptp(turned, axis=1) / (2**ANCHOR_BITS - 1), 1e-9)
-        steps = np.rint((turned - self.low[:, None]) / self.step[:, None]).astype(np.int64)
-        self.planes = np.stack([_words(steps >> i & 1 == 1) for i in range(ANCHOR_BITS)])
-        self.total = steps.sum(1)
+        turned = self.whole @ rotations(self.whole.shape[1])
+        self.low = turned.min(2)
+        self.step = np.maximum(np.ptp(turned, axis=2) / (2**ANCHOR_BITS - 1), 1e-9)
+        steps = np.rint((turned - self.low[:, :, None]) / self.step[:, :, None]).astype(np.int64)
+        self.planes = np.stack([_words(steps >> i & 1 == 1) for i in range(ANCHOR_BITS)], axis=1)
+        self.total = steps.sum(2)
         self.length = np.linalg.norm(self.whole, axis=1)
-        self.lost = np.abs(turned - self.low[:, None] - steps * self.step[:, None]).sum(1)
+        self.lost = np.abs(turned - self.low[:, :, None] - steps * self.step[:, :, None]).sum(2)
 
     def bounds(self, at: slice, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest possible inner product of each anchor in ``at`` with each row."""
         width = self.whole.shape[1]
-        middle = np.zeros((len(self.low[at]), len(rows)))
+        size = len(self.length[at]), len(rows)
+        middle, reach = np.zeros(size), self.length[at, None] * rows["rest"] + 1e-6
+        shared, part = np.empty(size, np.uint64), np.empty(size, np.uint32)
         for i in range(CODES):
-            code = rows["codes"][:, i]
-            both = np.zeros(middle.shape, np.int32)
+            code, along = np.ascontiguousarray(rows["codes"][:, i].T), rows["along"][:, i]
+            both = np.zeros(size, np.uint32)
             for j in range(ANCHOR_BITS):
-                for word in range(code.shape[1]):
-                    both += np.bitwise_count(self.planes[j, at, None, word] & code[None, :, word]).astype(np.int32) << j
-            ones = np.bitwise_count(code).sum(1, dtype=np.int64)
-            signed = (self.step[at, None] * (2 * both - self.total[at, None])
-                      + self.low[at, None] * (2 * ones - width))
-            middle += rows["along"][:, i] * signed
-        reach = (self.length[at, None] * rows["rest"] + self.lost[at, None] * rows["along"].sum(1)
-                 + 1e-9 * self.length[at, None] * np.linalg.norm(rows["whole"].astype(float), axis=1) + 1e-6)
+                for word, plane in zip(code, self.planes[i, j, at].T, strict=True):
+                    np.bitwise_and(plane[:, None], word, out=shared)
+                    both += np.multiply(np.bitwise_count(shared), 1 << j, out=part, dtype=np.uint32)
+            ones = np.bitwise_count(code).sum(0, dtype=np.int64)
+            step, low, total, lost = (x[i, at, None] for x in (self.step, self.low, self.total, self.lost))
+            middle += along * (step * (2.0 * both - total) + low * (2 * ones - width))
+            # Rounding of the anchor and of the arithmetic.
+            reach += along * (lost + 1e-9 * self.length[at, None])
         return middle - reach, middle + reach
 
 
@@ -121,16 +128,20 @@ class Best:
     """The best rows of each question so far: highest score first, then the smallest id."""
 
     def __init__(self, keep: int):
-        self.keep, self.found = keep, np.zeros((3, 0), np.int64)
+        self.keep, self.found, self.size = keep, [np.zeros((3, 0), np.int64)], 0
 
     def add(self, question: np.ndarray, score: np.ndarray, row: np.ndarray) -> None:
-        found = np.concatenate([self.found, np.stack([question, score, row])], axis=1)
+        self.found.append(np.stack([question, score, row]))
+        self.size += len(row)
+        if self.size > 1 << 20:
+            self.settle()
+
+    def settle(self) -> np.ndarray:
+        found = np.concatenate(self.found, axis=1)
         found = found[:, np.lexsort((found[2], -found[1], found[0]))]
         first = np.searchsorted(found[0], found[0])
-        self.found = found[:, np.arange(found.shape[1]) - first < self.keep]
-
-    def batch(self) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in self.found], ["question", "score", "vec_id"])
+        self.found, self.size = [found[:, np.arange(found.shape[1]) - first < self.keep]], 0
+        return self.found[0]
 
 
 def _search(index: DataFrame, width: int, keep: int, look: Callable) -> DataFrame:
@@ -142,7 +153,7 @@ def _search(index: DataFrame, width: int, keep: int, look: Callable) -> DataFram
             for ids, labels, rows in _rows(batch, width):
                 for question, score, row in look(ids, labels, rows):
                     best.add(question, score, row)
-        yield best.batch()
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best.settle()], ["question", "score", "vec_id"])
 
     order = Window.partitionBy("question").orderBy(F.col("score").desc(), "vec_id")
     return (index.mapInArrow(search, "question long, score long, vec_id long")
@@ -196,7 +207,7 @@ def mine_negatives(rows: DataFrame, anchors: str, positives: int = 5, negatives:
     schema = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     target = new_output_dir(spark, "negatives")
     for number in range(passes):
-        part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).orderBy("vec_id").toArrow()
+        part = asked.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).orderBy("label", "vec_id").toArrow()
         _one_pass(index, width, part, positives, negatives, least, most).write.parquet(f"{target}/pass={number}")
     if not passes:
         return spark.createDataFrame([], schema)
@@ -215,10 +226,12 @@ def _one_pass(index: DataFrame, width: int, asked: pa.Table, positives: int, neg
 
     def near(row_ids, row_labels, rows):
         for anchors, at in blocks():
-            low, high = anchors.bounds(at, rows)
-            same = (labels[at, None] == row_labels) & (ids[at, None] != row_ids)
+            # Anchors come in order of their labels, so a block needs the rows of few labels.
+            some = np.flatnonzero(np.isin(row_labels, labels[at]))
+            low, high = anchors.bounds(at, rows[some])
+            same = (labels[at, None] == row_labels[some]) & (ids[at, None] != row_ids[some])
             i, j = np.nonzero(reachable(low, high, same, positives))
-            yield at.start + i, _scores(anchors, at.start + i, rows, j), row_ids[j]
+            yield at.start + i, _scores(anchors, at.start + i, rows, some[j]), row_ids[some[j]]
 
     found = _search(index, width, positives, near).orderBy("question", "rank").toArrow()
     anchor, positive, score = (found.column(c).to_numpy() for c in ("question", "vec_id", "score"))
@@ -228,13 +241,16 @@ def _one_pass(index: DataFrame, width: int, asked: pa.Table, positives: int, neg
         for anchors, at in blocks():
             low, high = anchors.bounds(at, rows)
             other = labels[at, None] != row_labels
+            known = np.full(low.shape, MISSING)
             for turn in range(positives):
                 question = first[at] + turn
                 asks = question < first[at.start + 1:at.stop + 1]
                 goal = np.where(asks, score[np.minimum(question, len(score) - 1)], 0)[:, None] if len(score) else 0
                 i, j = np.nonzero(reachable(low, high, other & asks[:, None], negatives, least * goal / 100 - 1e-6,
                                             most * goal / 100 + 1e-6))
-                scores, goals = _scores(anchors, at.start + i, rows, j), score[question[i]]
+                new = known[i, j] == MISSING
+                known[i[new], j[new]] = _scores(anchors, at.start + i[new], rows, j[new])
+                scores, goals = known[i, j], score[question[i]]
                 fits = (least * goals <= 100 * scores) & (100 * scores <= most * goals)
                 yield question[i][fits], scores[fits], row_ids[j][fits]
 
