@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from respira.operators import (archives, audit, bronze, estimates, gold, hospitals, metrics, mortality, patients,
                                quality, silver)
-from respira.plans import conversion, folders, incremental, lake, materialize, patient_counts
+from respira.plans import (burden, conversion, folders, incremental, lake, materialize, patient_counts,
+                           publishing)
 from respira.session import build_session
 
 # Reports that take the folder of input tables and return a DataFrame.
 REPORTS = {
     name[: -len("_job")]: fn
     for module in (archives, audit, bronze, estimates, gold, hospitals, metrics, mortality, patients, quality, silver,
-                   conversion, folders, incremental, lake, materialize, patient_counts)
+                   burden, conversion, folders, incremental, lake, materialize, patient_counts, publishing)
     for name, fn in vars(module).items()
     if name.endswith("_job") and callable(fn)
 }

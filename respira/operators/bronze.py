@@ -166,6 +166,18 @@ def read_partitioned(spark: SparkSession, target: str, data_schema) -> DataFrame
     return spark.read.schema(schema).option("mergeSchema", "true").parquet(target)
 
 
+def per_file_outputs(records: DataFrame, key: str = "file_id") -> list[DataFrame]:
+    """The records without the columns that are null throughout their file. Files that lack the same columns
+    share an output, so there are as many as there are different layouts, not files."""
+    names = [n for n in records.columns if n != key]
+    lacking = F.array_compact(F.array(*[F.when(F.count(n) == 0, F.lit(n)) for n in names]))
+    layouts = records.groupBy(key).agg(lacking.alias("_lacking"))
+    # One row per layout comes back.
+    found = [r["_lacking"] for r in layouts.select("_lacking").distinct().collect()]
+    files = {tuple(x): layouts.filter(F.col("_lacking") == F.array(*map(F.lit, x)).cast("array<string>")) for x in found}
+    return [records.join(some.select(key), key, "left_semi").drop(*x) for x, some in sorted(files.items())] or [records]
+
+
 def union_batches(frames) -> DataFrame:
     """Concatenate per-file outputs with different column sets by name; repeats kept and a
     column missing from one output is null in its rows."""
@@ -244,9 +256,10 @@ def bronze_generic_records_job(spark: SparkSession, folder: str,
 
 
 def union_batches_job(spark: SparkSession, folder: str, root: str = DEFAULT_LANDING_ROOT) -> DataFrame:
+    """The admissions of all listed files, each file with only the columns it fills, combined by name."""
     rows = records_of_listed(_t(spark, folder, "admissions_raw"), _t(spark, folder, "archive_files"), root)
-    # A column that one file's output lacks is null in its rows, which it already is here.
-    return rows.filter(F.col("system") == "SIH").select("file_id", "SEQUENCIA", "CEP", "HOMONIMO", "NUM_FILHOS", "GESTAO")
+    rows = rows.filter(F.col("system") == "SIH").select("file_id", "SEQUENCIA", "CEP", "HOMONIMO", "NUM_FILHOS", "GESTAO")
+    return union_batches(per_file_outputs(rows)).select(*rows.columns)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.compression.codec": "snappy",
+    # Filters on archive names reach the archive reader and skip whole files.
+    "spark.sql.python.filterPushdown.enabled": "true",
     # Streaming state (record keys seen, running counts) kept in RocksDB on local disk and in
     # checkpoints, not on the JVM heap, so it can grow with the data.
     "spark.sql.streaming.stateStore.providerClass":
