@@ -56,10 +56,11 @@ def _ingest_folder(spark, args) -> None:
     from respira.session import new_output_dir
     from respira.sources.archives import list_folder
 
-    sources = lake.sources_from_archives(spark, _manifest(list_folder(spark, args.folder)),
-                                         new_output_dir(spark, "ingest-work"))
+    work = new_output_dir(spark, "ingest-work")
+    sources = lake.sources_from_archives(spark, _manifest(list_folder(spark, args.folder)), work)
     batch = spark.createDataFrame([(args.folder.rstrip("/"),)], "folder string")
     _print(folders.ingest_folders(spark, sources, batch, args.lake))
+    lake.keep_fields(spark, work, args.lake)
 
 
 def _apply(spark, args) -> None:

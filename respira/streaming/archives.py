@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from respira.operators.audit import file_outcomes
-from respira.plans.lake import Sources, clear_emptied, publish, sources_from_archives
+from respira.plans.lake import Sources, clear_emptied, keep_fields, publish, sources_from_archives
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, records: Sources | None, lake: str, errors: str,
@@ -39,6 +39,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, records: Sources | None, lake:
     ok_ids = outcomes.filter(F.col("converted")).select("file_id")
     publish(sources.restricted_to(ok_ids), lake, root)
     clear_emptied(spark, outcomes.filter(~F.col("converted")), lake)
+    if records is None:
+        keep_fields(spark, f"{work}/batch-{batch_id}", lake)
     (outcomes.filter(~F.col("converted"))
      .select("file_id", "path", "error", F.lit(batch_id).alias("batch_id"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -4,7 +4,7 @@ import tempfile
 from respira import cli
 from respira.plans import materialize
 from respira.sources.tables import read_table
-from tests.dbc_encode import dbc_bytes, dbf_bytes
+from respira.sources.dbc_encode import dbc_bytes, dbf_bytes
 
 
 def test_report_command_writes_parquet(spark, sf001):

@@ -85,7 +85,7 @@ def test_archive_stream_replaces_reissued_paths(spark):
 def test_archive_stream_decodes_only_new_archives(spark):
     import os
 
-    from tests.dbc_encode import dbc_bytes, dbf_bytes
+    from respira.sources.dbc_encode import dbc_bytes, dbf_bytes
 
     work = tempfile.mkdtemp(prefix="stream-decode-test-")
     land = f"{work}/land"
