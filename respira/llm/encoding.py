@@ -17,8 +17,9 @@ from tokenizers import Tokenizer
 
 from respira.llm.words import Texts, ranges
 
-# Distinct words that a task remembers at most before it starts afresh.
-REMEMBERED = 500_000
+# Distinct words, and ids of them, that a task remembers at most before it starts afresh: 24 bytes a word
+# and 4 an id.
+REMEMBERED_WORDS, REMEMBERED_IDS = 3_000_000, 16_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,23 +45,30 @@ class WordEncoder:
         return self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        # Known words by fingerprint, in order, with their places among the ids.
+        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = array("I"), array("q", [0])
 
     def _places(self, texts: Texts) -> np.ndarray:
         """For each word, its place among the remembered ones."""
         keys, at, back = np.unique(texts.fingerprints(), return_index=True, return_inverse=True)
-        new = [i for i, key in enumerate(keys.tolist()) if key not in self.place]
-        if len(self.place) + len(new) > REMEMBERED:
+        if len(self.keys) + len(keys) > REMEMBERED_WORDS or len(self.ids) > REMEMBERED_IDS:
             self._forget()
-            new = list(range(len(keys)))
-        known = self.place
-        if new:
+        spot = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), bool)
+        inside = spot < len(self.keys)
+        known[inside] = self.keys[spot[inside]] == keys[inside]
+        new = np.flatnonzero(~known)
+        if len(new):
             found = [x.ids for x in self._encode(texts.words(at[new]))]
-            known.update(zip(keys[new].tolist(), range(len(known), len(known) + len(new)), strict=True))
+            places = len(self.keys) + np.arange(len(new))
+            self.keys = np.insert(self.keys, spot[new], keys[new])
+            self.place = np.insert(self.place, spot[new], places)
             self.ends.extend((len(self.ids) + np.cumsum([len(x) for x in found])).tolist())
             self.ids.extend(chain.from_iterable(found))
-        return np.fromiter(map(known.__getitem__, keys.tolist()), np.int64, len(keys))[back]
+            # Each new word before a key moves it on by one.
+            spot = spot + np.cumsum(~known) - ~known
+        return self.place[spot][back]
 
     def lengths(self, texts: Texts) -> np.ndarray:
         """The number of tokens of each text."""
