@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import binascii
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -36,8 +37,10 @@ _BASE64 = re.compile(r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+
                             (?=={0,2}(?:["'`<)\]},;]|[\x20\t]*+(?:[\r\n]|\Z))))*+""", re.VERBOSE)
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 LEAST_RUN = 16
-# Compressed data is unpacked in pieces that overlap, so a small text can't fill the memory.
-PIECE, OVERLAP = 4 << 20, 4 << 10
+# Compressed data is unpacked in pieces that overlap, so a small text can't fill the memory. A base64 run that
+# a piece breaks off goes on in the next one, up to CARRIED bytes of it.
+PIECE, OVERLAP, CARRIED = 4 << 20, 4 << 10, 64 << 20
+_RUN_BYTES = (string.ascii_letters + string.digits + "+/_-=\r\n").encode()
 
 FOUND = "array<struct<kind:string,start:long,end:long,depth:int>>"
 
@@ -104,17 +107,22 @@ def _unescape(layer: Layer, pattern: re.Pattern, characters) -> Layer | None:
 
 
 def _inflate(data: bytes) -> Iterator[str]:
-    """The text of gzip or zlib data, in overlapping pieces; of broken data, what can be read."""
-    reader, rest, tail = zlib.decompressobj(47), data, b""
-    while rest or not reader.eof:
-        try:
-            piece = reader.decompress(rest, PIECE)
-        except zlib.error:
-            return
-        if not piece:
-            return
-        yield (tail + piece).decode("utf-8", "replace")
-        tail, rest = piece[-OVERLAP:], reader.unconsumed_tail
+    """The text of gzip or zlib data, all its members, in overlapping pieces; of broken data, what can be read."""
+    tail = b""
+    while data:
+        reader = zlib.decompressobj(47)
+        while not reader.eof:
+            try:
+                piece = reader.decompress(data, PIECE)
+            except zlib.error:
+                return
+            if not piece and not reader.eof:
+                return
+            text = tail + piece
+            yield text.decode("utf-8", "replace")
+            run = len(text) - len(text.rstrip(_RUN_BYTES))
+            tail, data = text[-min(max(run, OVERLAP), CARRIED):], reader.unconsumed_tail
+        data = reader.unused_data.lstrip(b"\0")
 
 
 def _runs(lines: list[re.Match]) -> Iterator[tuple[int, int, str]]:
