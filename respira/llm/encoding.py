@@ -20,6 +20,8 @@ from respira.llm.words import Texts, ranges
 # Distinct words, and ids of them, that a task remembers at most before it starts afresh: 24 bytes a word
 # and 4 an id.
 REMEMBERED_WORDS, REMEMBERED_IDS = 3_000_000, 16_000_000
+# The library's result for a word takes a thousand times as much memory as its ids.
+ENCODED_AT_ONCE = 10_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,12 +62,13 @@ class WordEncoder:
         known[inside] = self.keys[spot[inside]] == keys[inside]
         new = np.flatnonzero(~known)
         if len(new):
-            found = [x.ids for x in self._encode(texts.words(at[new]))]
             places = len(self.keys) + np.arange(len(new))
             self.keys = np.insert(self.keys, spot[new], keys[new])
             self.place = np.insert(self.place, spot[new], places)
-            self.ends.extend((len(self.ids) + np.cumsum([len(x) for x in found])).tolist())
-            self.ids.extend(chain.from_iterable(found))
+            for first in range(0, len(new), ENCODED_AT_ONCE):
+                found = [x.ids for x in self._encode(texts.words(at[new[first:first + ENCODED_AT_ONCE]]))]
+                self.ends.extend((len(self.ids) + np.cumsum([len(x) for x in found])).tolist())
+                self.ids.extend(chain.from_iterable(found))
             # Each new word before a key moves it on by one.
             spot = spot + np.cumsum(~known) - ~known
         return self.place[spot][back]
