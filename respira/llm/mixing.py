@@ -142,16 +142,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def take_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed documents: each as often as ``mix_sources`` says, a part copy cut after its last word."""
-    plan = plan.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_id"), "copies", "part_words").where(
+    plan = plan.dropDuplicates(["doc_id"]).select("doc_id", "copies", "part_words").where(
         "copies > 0 or part_words > 0")
-    words = F.split(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+")
     parts = F.concat(F.array_repeat(F.lit(0), F.col("copies").cast("int")),
                      F.when(F.col("part_words") > 0, F.array(F.col("part_words").cast("int"))).otherwise(
                          F.array().cast("array<int>")))
-    mixed = docs.join(plan, docs.doc_id.eqNullSafe(plan["_id"])).withColumn("_cut", F.explode(parts))
-    text = F.when(F.col("_cut") > 0, F.array_join(F.slice(words, 1, F.greatest("_cut", F.lit(1))), " ")).otherwise(
-        F.col("text"))
-    return mixed.withColumn("text", text).select(docs.columns)
+    # The documents' columns stay in one struct, where their names can't clash with the plan's.
+    whole = docs.select(F.struct("*").alias("doc"))
+    mixed = whole.join(plan, F.col("doc.doc_id").eqNullSafe(plan["doc_id"])).select("doc", F.explode(parts).alias("cut"))
+    words = F.split(F.btrim("doc.text", F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+")
+    text = F.when(F.col("cut") > 0, F.array_join(F.slice(words, 1, F.greatest("cut", F.lit(1))), " ")).otherwise(
+        F.col("doc.text"))
+    return mixed.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
