@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from respira.llm.exchange import PARCEL, PARCEL_NAMES, PARCEL_SCHEMA, frequent, parcels, unpack
+from respira.llm.exchange import PARCEL, PARCEL_NAMES, PARCEL_SCHEMA, Exchange, frequent
 from respira.llm.words import Texts, mix, slices
 from respira.session import new_output_dir
 from respira.sources.tables import table_path
@@ -33,6 +33,7 @@ _END = np.uint64(0x5EED)
 _KEYLESS = np.iinfo(np.int64).min
 _SUMS = ["n_tokens", "n_known", "n_unseen", *(f"seen_{r}" for r in range(1, DISCOUNTED + 1))]
 _SUM_KINDS = [np.int64, *[np.uint32] * len(_SUMS), np.float64, np.float64]
+_TOTALS = Exchange(1, [np.int64])
 
 
 def tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,6 +90,10 @@ def score(spark: SparkSession, docs: DataFrame, held_out: str, group: int = GROU
                        F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
     common, common_counts, total = common_tokens(docs, group // 2)
     bins = max(1, -(-2 * total // group))
+    corpus = Exchange(bins, [np.uint64, np.uint64], [np.int64, np.uint8])
+    documents = Exchange(bins, _SUM_KINDS)
+    histories = Exchange(bins, [np.uint64, np.int64, *[np.uint32] * DISCOUNTED])
+    backoffs = Exchange(bins, [np.uint64, np.int64])
 
     def spread(keys: np.ndarray) -> np.ndarray:
         return (mix(keys.view(np.uint64)) % np.uint64(bins)).astype(np.int64)
@@ -102,13 +107,12 @@ def score(spark: SparkSession, docs: DataFrame, held_out: str, group: int = GROU
                 order = np.lexsort((before, words))
                 ids, held = (batch.column(x).slice(low, high - low).to_numpy(zero_copy_only=False)
                              for x in ("doc_id", "held_out"))
-                yield parcels(bin_of[order], [words[order], before[order], rows[order].astype(np.uint32)],
-                              [ids, held.astype(np.uint8)])
+                yield corpus.pack(bin_of[order], [words[order], before[order]], rows[order],
+                                  [ids, held.astype(np.uint8)])
 
     def count(table: pa.Table) -> pa.Table:
-        parts = [(w, h, ids[rows], held[rows] == 0)
-                 for w, h, rows, ids, held in unpack(table, [np.uint64, np.uint64, np.uint32, np.int64, np.uint8])]
-        words, before, ids, train = (np.concatenate(x) for x in zip(*parts, strict=True))
+        words, before, ids, held = corpus.read(table)
+        train = held == 0
         word, at, word_of = np.unique(words, return_index=True, return_inverse=True)
         single = np.bincount(word_of[train], minlength=len(word))
         is_common = np.isin(word, common)
@@ -135,33 +139,41 @@ def score(spark: SparkSession, docs: DataFrame, held_out: str, group: int = GROU
                            *(np.sum(pair == r) for r in range(1, DISCOUNTED + 2))], np.int64)
         need = np.flatnonzero(unseen)
         need = need[np.argsort(ids[need], kind="stable")]
-        tables = [("documents", parcels(spread(doc), [doc, *sums, *floats])),
-                  ("histories", parcels(spread(history), [history, after, *small])),
-                  ("backoffs", parcels(spread(before[need]), [before[need], ids[need]])),
-                  ("totals", parcels(np.zeros(len(totals), np.int64), [totals]))]
+        tables = [("documents", documents.pack(spread(doc), [doc, *sums, *floats])),
+                  ("histories", histories.pack(spread(history), [history, after, *small])),
+                  ("backoffs", backoffs.pack(spread(before[need]), [before[need], ids[need]])),
+                  ("totals", _TOTALS.pack(np.zeros(len(totals), np.int64), [totals]))]
         return pa.concat_tables(pa.Table.from_batches([x]).append_column(
             "part", pa.array([name] * len(x), pa.string())) for name, x in tables)
 
     folder = new_output_dir(spark, "language-model")
-    (docs.mapInArrow(deal, PARCEL).groupBy("bin").applyInArrow(count, f"{PARCEL}, part string")
+    (corpus.deal_on(docs.mapInArrow(deal, PARCEL)).groupBy("bin").applyInArrow(count, f"{PARCEL}, part string")
          .write.partitionBy("part").parquet(folder))
     model = spark.read.schema(f"{PARCEL}, part string").parquet(folder)
-    # One small row for each bin.
-    stats = model.where("part = 'totals'").select(*PARCEL_NAMES).toArrow()
-    totals = sum((x for x, in unpack(stats, [np.int64])), np.zeros(DISCOUNTED + 3, np.int64))
+
+    def part(name: str) -> DataFrame:
+        return model.where(F.col("part") == name).select(*PARCEL_NAMES)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = _TOTALS.read(batch)[0].reshape(-1, DISCOUNTED + 3).sum(axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "n"])
+
+    stats = (part("totals").mapInArrow(add, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect())
+    totals = np.zeros(DISCOUNTED + 3, np.int64)
+    for row in stats:
+        totals[row.place] = row.n
     train_tokens, kinds = int(totals[0]), int(totals[1]) + len(common)
     everything, kept = train_tokens + kinds + 1, discounts(totals[2:])
 
     def back_off(table: pa.Table) -> pa.Table:
         is_history = np.array([x == "histories" for x in table["part"].to_pylist()], bool)
-        histories = list(unpack(table.filter(pa.array(is_history)), [np.uint64, np.int64, *[np.uint32] * DISCOUNTED]))
-        needed = list(unpack(table.filter(pa.array(~is_history)), [np.uint64, np.int64]))
-        if not needed:
+        names, after, *small = histories.read(table.filter(pa.array(is_history)))
+        before, ids = backoffs.read(table.filter(pa.array(~is_history)))
+        if not len(before):
             return PARCEL_SCHEMA.empty_table()
-        before, ids = (np.concatenate(x) for x in zip(*needed, strict=True))
         left, share = np.ones(len(before)), np.zeros(len(before))
-        if histories:
-            names, after, *small = (np.concatenate(x) for x in zip(*histories, strict=True))
+        if len(names):
             name, name_of = np.unique(names, return_inverse=True)
             freed = sum(x * (r * (1 - kept[r - 1])) for r, x in enumerate(small, 1))
             place = np.minimum(np.searchsorted(name, before), len(name) - 1)
@@ -171,11 +183,11 @@ def score(spark: SparkSession, docs: DataFrame, held_out: str, group: int = GROU
         doc, doc_of = np.unique(ids, return_inverse=True)
         weights = np.bincount(doc_of, np.log10(left / (1 - share / everything)), len(doc))
         none = np.zeros(len(doc), np.uint32)
-        return pa.Table.from_batches([parcels(
+        return pa.Table.from_batches([documents.pack(
             spread(doc), [doc, *[none] * len(_SUMS), np.zeros(len(doc)), weights])])
 
     def finish(table: pa.Table) -> pa.Table:
-        ids, *columns = (np.concatenate(x) for x in zip(*unpack(table, _SUM_KINDS), strict=True))
+        ids, *columns = documents.read(table)
         doc, doc_of = np.unique(ids, return_inverse=True)
         n, known, unseen, *seen, one_more, own = (np.bincount(doc_of, x, len(doc)) for x in columns)
         value = own - one_more - unseen * np.log10(everything)
@@ -185,9 +197,12 @@ def score(spark: SparkSession, docs: DataFrame, held_out: str, group: int = GROU
                          "n_known": known.astype(np.int64), "base_score": one_more - n * np.log10(everything),
                          "score": value})
 
-    weights = (model.where("part in ('histories', 'backoffs')").groupBy("bin").applyInArrow(back_off, PARCEL))
-    sums = model.where("part = 'documents'").select(*PARCEL_NAMES).unionByName(weights)
-    return sums.groupBy("bin").applyInArrow(
+    # Few bins need no further dealing; then one scan reads both parts.
+    both = model.where("part in ('histories', 'backoffs')") if len(backoffs.widths()) == 1 else (
+        histories.deal_on(part("histories")).withColumn("part", F.lit("histories"))
+        .unionByName(backoffs.deal_on(part("backoffs")).withColumn("part", F.lit("backoffs"))))
+    weights = both.groupBy("bin").applyInArrow(back_off, PARCEL)
+    return documents.deal_on(part("documents").unionByName(weights)).groupBy("bin").applyInArrow(
         finish, "doc_id long, n_tokens long, n_known long, base_score double, score double").withColumn(
         "train_tokens", F.lit(train_tokens).cast("long"))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from respira.llm.exchange import PARCEL, frequent, lists, parcels, unpack
+from respira.llm.exchange import PARCEL, Exchange, frequent, lists
 from respira.llm.words import Texts, mix, ranges, sequences, slices, within
 from respira.sources.tables import table_path
 
@@ -64,6 +64,11 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, group: int = GROUP_SUFFI
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     cuts, total = split_prefixes(docs, window, group // 2)
     bins = max(1, -(-2 * total // group))
+    suffixes = Exchange(bins, [np.uint64, np.uint32], [np.int64])
+    again = Exchange(bins, [np.int64, np.uint32])
+
+    def by_document(owner: np.ndarray) -> np.ndarray:
+        return (mix(owner.view(np.uint64)) % np.uint64(bins)).astype(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,7 +86,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, group: int = GROUP_SUFFI
                 owner = ids[texts.rows[at]]
                 least = np.empty_like(owner)
                 least[order] = np.repeat(np.minimum.reduceat(owner[order], heads), np.diff(np.append(heads, len(at))))
-                names[owner > least] = 0
+                settled = owner > least
+                names[settled] = 0
                 prefix = np.zeros(len(at), np.int64)
                 open_ = np.arange(len(at))
                 for length in range(1, len(cuts) + 2):
@@ -91,33 +97,31 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, group: int = GROUP_SUFFI
                     prefix[open_] = bucket + (length << PREFIX_BITS)
                     open_ = open_[np.isin(bucket, cuts[length - 1])] if length <= len(cuts) else open_[:0]
                 group_of = (mix(prefix.view(np.uint64)) % np.uint64(bins)).astype(np.int64)
-                yield parcels(group_of, [names, at.astype(np.uint32)], [ids, texts.first[:-1].astype(np.uint32)])
+                # Settled ones need no group of their passage, which would grow with every copy of it.
+                group_of[settled] = by_document(owner[settled])
+                rows = texts.rows[at]
+                yield suffixes.pack(group_of, [names, (at - texts.first[rows]).astype(np.uint32)], rows, [ids])
 
     def tree(table: pa.Table) -> pa.Table:
-        parts = []
-        for names, at, ids, first in unpack(table, [np.uint64, np.uint32, np.int64, np.uint32]):
-            row = np.searchsorted(first, at, "right") - 1
-            parts.append((names, ids[row], (at - first[row]).astype(np.int32)))
-        names, owner, start = (np.concatenate(x) for x in zip(*parts, strict=True))
+        names, start, owner = suffixes.read(table)
         order = np.argsort(names, kind="stable")
         names, owner, start = names[order], owner[order], start[order]
         heads = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
         least = np.repeat(np.minimum.reduceat(owner, heads), np.diff(np.append(heads, len(names))))
-        again = (owner > least) | (names == 0)
-        owner, start = owner[again], start[again]
+        repeated = (owner > least) | (names == 0)
+        owner, start = owner[repeated], start[repeated]
         order = np.argsort(owner, kind="stable")
-        spread = (mix(owner[order].view(np.uint64)) % np.uint64(bins)).astype(np.int64)
-        return pa.Table.from_batches([parcels(spread, [owner[order], start[order]])])
+        return pa.Table.from_batches([again.pack(by_document(owner[order]), [owner[order], start[order]])])
 
     def gather(table: pa.Table) -> pa.Table:
-        owner, start = (np.concatenate(x) for x in zip(*unpack(table, [np.int64, np.int32]), strict=True))
+        owner, start = again.read(table)
         order = np.lexsort((start, owner))
         owner, start = owner[order], start[order]
         heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        return pa.table({"doc_id": pa.array(owner[heads]), "starts": lists(start, heads, pa.int32())})
+        return pa.table({"doc_id": pa.array(owner[heads]), "starts": lists(start.astype(np.int32), heads, pa.int32())})
 
-    return (docs.mapInArrow(deal, PARCEL).groupBy("bin").applyInArrow(tree, PARCEL)
-            .groupBy("bin").applyInArrow(gather, "doc_id long, starts array<int>"))
+    found = suffixes.deal_on(docs.mapInArrow(deal, PARCEL)).groupBy("bin").applyInArrow(tree, PARCEL)
+    return again.deal_on(found).groupBy("bin").applyInArrow(gather, "doc_id long, starts array<int>")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

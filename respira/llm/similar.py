@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from respira.llm.components import components
-from respira.llm.exchange import PARCEL, frequent, parcels, unpack
+from respira.llm.exchange import PARCEL, Exchange, frequent
 from respira.llm.words import Texts, mix, ranges, sequences, slices, within
 from respira.session import new_output_dir
 from respira.sources.tables import table_path
@@ -62,6 +62,8 @@ def shared_shingles(docs: DataFrame, width: int, percent: int, common: int, grou
     """
     cut, total = frequent(docs, lambda texts: shingles(texts, width)[0], BUCKET_BITS, common)
     bins = max(1, -(-2 * total // group))
+    found = Exchange(bins, [np.uint64], [np.int64, np.uint32])
+    shared = Exchange(bins, [np.uint64, np.int64, np.uint32, np.uint32])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,25 +73,22 @@ def shared_shingles(docs: DataFrame, width: int, percent: int, common: int, grou
                     ids = batch.column("doc_id").slice(low, high - low).to_numpy()
                     # Common shingles need no count: they go anywhere, spread by document.
                     spread = np.where(np.isin(_bucket(values), cut), mix(ids.view(np.uint64))[rows], mix(values))
-                    yield parcels((spread % np.uint64(bins)).astype(np.int64), [values, rows.astype(np.uint32)],
-                                  [ids, np.bincount(rows, minlength=len(texts)).astype(np.uint32)])
+                    yield found.pack((spread % np.uint64(bins)).astype(np.int64), [values], rows,
+                                     [ids, np.bincount(rows, minlength=len(texts)).astype(np.uint32)])
 
     def count(table: pa.Table) -> pa.Table:
-        parts = [(values, ids[rows], sizes[rows])
-                 for values, rows, ids, sizes in unpack(table, [np.uint64, np.uint32, np.int64, np.uint32])]
-        values, ids, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
+        values, ids, sizes = found.read(table)
         _, back, seen = np.unique(values, return_inverse=True, return_counts=True)
         often = np.minimum(seen[back], 1 << 30)
         often[np.isin(_bucket(values), cut)] = 1 << 31
         kept = np.flatnonzero(often > 1)
         kept = kept[np.argsort(ids[kept], kind="stable")]
-        batch = parcels((mix(ids[kept].view(np.uint64)) % np.uint64(bins)).astype(np.int64),
-                        [values[kept], ids[kept], sizes[kept], often[kept].astype(np.uint32)])
+        batch = shared.pack((mix(ids[kept].view(np.uint64)) % np.uint64(bins)).astype(np.int64),
+                            [values[kept], ids[kept], sizes[kept], often[kept].astype(np.uint32)])
         return pa.Table.from_batches([batch])
 
     def collect(table: pa.Table) -> pa.Table:
-        values, ids, sizes, often = (np.concatenate(x) for x in zip(
-            *unpack(table, [np.uint64, np.int64, np.uint32, np.uint32]), strict=True))
+        values, ids, sizes, often = shared.read(table)
         order = np.lexsort((values, often, ids))
         values, ids = values[order], ids[order]
         # Rows that repeat a document bring its shingles again.
@@ -109,8 +108,8 @@ def shared_shingles(docs: DataFrame, width: int, percent: int, common: int, grou
             ("doc_id", pa.int64()), ("size", pa.int64()), ("tokens", pa.binary()), ("same", pa.int64()),
             ("keys", pa.list_(pa.int64()))]))
 
-    return (docs.mapInArrow(deal, PARCEL).groupBy("bin").applyInArrow(count, PARCEL)
-            .groupBy("bin").applyInArrow(
+    counted = found.deal_on(docs.mapInArrow(deal, PARCEL)).groupBy("bin").applyInArrow(count, PARCEL)
+    return (shared.deal_on(counted).groupBy("bin").applyInArrow(
                 collect, "doc_id long, size long, tokens binary, same long, keys array<long>"))
 
 
