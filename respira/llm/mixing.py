@@ -3,8 +3,8 @@
 Every source has a number of words to give. Its documents start with equal, fractional numbers of
 copies. Pivotal rounding pairs two documents and moves words at random from one to the other until one
 has a whole number; the source's total never changes and each document keeps its expected share. Tasks
-round the documents of one node of a tree and pass on the one that is left; the last one of a source
-gives its fraction as leading words, so that the source meets its target.
+round the documents of one node of a tree and pass on the one that is left. The plan counts the fraction
+of a source's last one in words, so that the source meets its target; copies taken by it are whole.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``doc_id, source, size, source_size, target``, ``copies`` (whole ones), ``part_words``
-    (leading words of one more copy; for at most one document of a source) and ``taken``, all words
+    (the share of one more copy; for at most one document of a source) and ``taken``, all words
     taken. Sources come in code-point order, null last. Every input row gives one row and is rounded on
     its own, repeated rows too; documents without words take no part. Results depend on the rows alone.
     """
@@ -141,19 +141,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def take_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed documents: each as often as ``mix_sources`` says, a part copy cut after its last word."""
-    plan = plan.dropDuplicates(["doc_id"]).select("doc_id", "copies", "part_words").where(
-        "copies > 0 or part_words > 0")
-    parts = F.concat(F.array_repeat(F.lit(0), F.col("copies").cast("int")),
-                     F.when(F.col("part_words") > 0, F.array(F.col("part_words").cast("int"))).otherwise(
-                         F.array().cast("array<int>")))
+    """The mixed documents, whole: each as often as ``mix_sources`` says.
+
+    A part copy becomes a whole one with the probability of its share, drawn from ``doc_id``, so a source's
+    words differ from the plan by less than one document.
+    """
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("part copy")), F.lit(1 << 30)) / (1 << 30)
+    whole = F.col("copies") + (chance * F.col("size") < F.col("part_words")).cast("int")
+    plan = plan.dropDuplicates(["doc_id"]).select("doc_id", whole.cast("int").alias("n")).where("n > 0")
     # The documents' columns stay in one struct, where their names can't clash with the plan's.
-    whole = docs.select(F.struct("*").alias("doc"))
-    mixed = whole.join(plan, F.col("doc.doc_id").eqNullSafe(plan["doc_id"])).select("doc", F.explode(parts).alias("cut"))
-    words = F.split(F.btrim("doc.text", F.lit(" \t\n\x0b\x0c\r")), "[\\x20\\x09-\\x0D]+")
-    text = F.when(F.col("cut") > 0, F.array_join(F.slice(words, 1, F.greatest("cut", F.lit(1))), " ")).otherwise(
-        F.col("doc.text"))
-    return mixed.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in docs.columns])
+    mixed = docs.select(F.struct("*").alias("doc")).join(plan, F.col("doc.doc_id").eqNullSafe(plan["doc_id"]))
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("n")))).select("doc.*")
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

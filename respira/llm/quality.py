@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs limit, with high confidence, how many good documents they reject.
 
-Four measures of a text are compared with cutoffs. For each stratum (language) and measure, labelled
-documents show how many good ones a cutoff would reject. A cutoff is admissible if the exact binomial
-test shows that it rejects at most the allowed share of good documents; the error is divided by the
-number of tests, so all statements hold together. Without enough labels no cutoff is admissible, and
-nothing is rejected. Everything is a DataFrame expression.
+Four measures of a text are compared with cutoffs, which grow stricter together in ten steps. For each
+stratum (language), labelled documents show how many good ones each step would reject. From the mildest
+on, steps are tested in order until one fails: a step is admissible if the exact binomial test shows that
+it rejects at most the allowed share of good documents. A fixed order needs no correction within a
+stratum; the error is divided by the number of strata, so all statements hold together. Some 240 good
+labels are enough for five strata. With fewer, no step is admissible, and nothing is rejected. Everything
+is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 FALSE_REJECTION = 0.02
 ERROR = 0.05
-# Candidate cutoffs of each measure; a document is rejected if its measure is above the chosen one.
+# Cutoffs of each measure, from the strictest step to the mildest; a document above one of its step is rejected.
 CUTOFFS = {
     "symbols_per_word": (0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.75, 1.0, 1.5, 2.0),
     "repeated_lines": (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9),
@@ -106,37 +108,35 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION,
                    error: float = ERROR) -> DataFrame:
-    """For each ``lang``, the map ``cutoffs`` from measures to admissible cutoffs.
+    """For each ``lang`` with an admissible strictness, the map ``cutoffs`` from measures to their cutoffs.
 
-    ``false_rejection`` bounds the good documents that all measures together reject. Of the admissible
-    cutoffs that reject a larger share of bad documents than they may of good ones, the lowest is taken.
-    Labels without a quality or a known document are not used.
+    ``false_rejection`` bounds the good documents that all measures together reject; with probability
+    1 - ``error`` it holds in all languages. Of the admissible strictnesses, the one that catches most bad
+    documents is taken, the mildest if several do; one that catches no larger share of them than it may
+    reject of good ones is of no use. Labels without a quality or a known document are not used.
     """
     known = labels.where("quality is not null").select(F.col("doc_id").alias("_id"), "quality")
-    values = F.array(*(F.struct(
-        F.lit(name).alias("measure"),
-        reduce(lambda a, b: a + b, ((value > c).cast("int") for c in CUTOFFS[name])).alias("above"))
-        for name, value in _measures().items()))
-    share = false_rejection / len(CUTOFFS)
-    counts = (measured.join(known, measured.doc_id == known["_id"]).select("lang", "quality", F.inline(values))
-              .groupBy("lang", "measure", "above")
+    # The mildest strictness is the highest level: a document is rejected if its own level reaches the chosen one.
+    level = F.greatest(*(reduce(lambda a, b: a + b, ((value > c).cast("int") for c in CUTOFFS[name]))
+                         for name, value in _measures().items()))
+    counts = (measured.join(known, measured.doc_id == known["_id"]).groupBy("lang", level.alias("level"))
               .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")))
-    # One row for each cutoff that some document exceeds: what lies above it is rejected.
-    group = Window.partitionBy("lang", "measure")
-    above = group.orderBy(F.desc("above")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy("lang")
+    above = group.orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = counts.select(
-        "lang", "measure", "above", F.sum("good").over(above).alias("k"), F.sum("good").over(group).alias("n"),
-        F.sum("bad").over(above).alias("caught"), F.sum("bad").over(group).alias("bad")).where("above > 0")
+        "lang", "level", F.sum("good").over(above).alias("k"), F.sum("good").over(group).alias("n"),
+        F.sum("bad").over(above).alias("caught"), F.sum("bad").over(group).alias("bad"))
     # A null language is not collected; counting one stratum more errs on the safe side.
     strata = F.size(F.collect_set("lang").over(Window.partitionBy())) + 1
-    tests = F.col("strata") * sum(map(len, CUTOFFS.values()))
-    safe = F.when(F.col("k") < F.col("n") * share, binomial_tail(F.col("k"), F.col("n"), share) <= error / tests)
-    cutoff = F.element_at(F.create_map(*(x for name, c in CUTOFFS.items() for x in (
-        F.lit(name), F.array(*map(F.lit, c))))), F.col("measure"))
-    return (sums.withColumn("strata", strata).where(safe & (F.col("caught") > F.col("bad") * share))
-            .groupBy("lang", "measure").agg(F.min("above").alias("above"))
-            .groupBy("lang").agg(F.map_from_entries(F.collect_list(
-                F.struct("measure", F.element_at(cutoff, F.col("above"))))).alias("cutoffs")))
+    # Stricter cutoffs reject more, so the first test that fails ends the sequence by itself.
+    safe = F.when(F.col("k") < F.col("n") * false_rejection,
+                  binomial_tail(F.col("k"), F.col("n"), false_rejection) <= error / F.col("strata"))
+    chosen = F.max_by("level", F.struct("caught", "level"))
+    return (sums.withColumn("strata", strata)
+            .where(safe & (F.col("level") > 0) & (F.col("caught") > F.col("bad") * false_rejection))
+            .groupBy("lang").agg(chosen.alias("level"))
+            .select("lang", F.create_map(*(x for name, c in CUTOFFS.items() for x in (
+                F.lit(name), F.element_at(F.array(*map(F.lit, c)), F.col("level"))))).alias("cutoffs")))
 
 
 def judge(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:

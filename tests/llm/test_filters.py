@@ -4,6 +4,7 @@ import base64
 import gzip
 import io
 import math
+import random
 import tarfile
 from urllib.parse import quote
 
@@ -75,8 +76,12 @@ def test_mix_meets_targets(spark):
     for r in plan.groupBy("source").agg(F.sum("taken").alias("n"), F.first("target").alias("t")).collect():
         assert abs(r.n - r.t) <= 1
     assert sorted(got, key=str) == sorted(mixing.mix_sources(spark, docs.repartition(3)).collect(), key=str)
-    words = mixing.word_counts(mixing.take_copies(docs, plan)).agg(F.sum("size")).first()[0]
-    assert words == sum(r.taken for r in got)
+    # Copies are whole, so each source can miss its target by less than its one document taken in part.
+    mixed = {r.source: r.n for r in mixing.word_counts(mixing.take_copies(docs, plan)).groupBy("source").agg(
+        F.sum("size").alias("n")).collect()}
+    for source in {r.source for r in got}:
+        own = [r for r in got if r.source == source]
+        assert abs(mixed[source] - sum(r.taken for r in own)) <= max((r.size for r in own if r.part_words), default=0)
 
 
 def test_leaks_with_changed_words(spark):
@@ -102,6 +107,28 @@ def test_quality_counts_and_binomial(spark):
         assert got == pytest.approx(exact, rel=1e-9)
 
 
+def test_cutoffs_keep_their_promise(spark):
+    """In 30 languages, some good documents have many symbols: none in ten, too many in ten, few in ten."""
+    draw, rows, labels = random.Random(4), [], []
+    for lang in range(30):
+        for good in (1, 0):
+            for _ in range(600 if good else 100):
+                share = (0.0, 0.03, 0.004)[lang % 3] if good else 0.7
+                symbols = 60 if draw.random() < share else 0
+                rows.append((len(rows), f"l{lang}", 100, 500, symbols, 0, 0))
+                labels.append((len(labels), good))
+    rows += [(len(rows) + i, "few labels", 100, 500, 0, 0, 0) for i in range(50)]
+    labels += [(len(labels) + i, 1) for i in range(50)] + [(5, None), (None, 1), (10**6, 1)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, "
+                                           "n_dup_lines long, n_repeat_words long")
+    chosen = {r.lang: r.cutoffs for r in quality.choose_cutoffs(
+        measured, spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    assert not {f"l{lang}" for lang in range(1, 30, 3)} & set(chosen) and "few labels" not in chosen
+    assert {f"l{lang}" for lang in range(0, 30, 3)} <= set(chosen)
+    # The mildest step that catches all that can be caught.
+    assert {x["symbols_per_word"] for x in chosen.values()} == {0.5}
+
+
 def test_warc_records_are_linked(spark):
     page = b"<html><head><title>T</title></head><body><p>One &amp; two<script>no</script><p>three</body>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Own: 1\r\n\r\n" + page

@@ -13,6 +13,10 @@ def test_copies_of_tables_with_any_column_names(spark):
     assert taken.columns == docs.columns
     rows = taken.collect()
     assert {(r.copies, r.part_words, r.doc) for r in rows} == {("a", "b", "c")}
-    got = Counter(r.doc_id for r in rows for _ in r.text.split())
-    assert all(got[r.doc_id] == r.taken for r in plan.collect() if r.doc_id != 7)
-    assert got[7] % 3 == 0 or got[7] == 0
+    assert {(r.doc_id, r.text) for r in rows} <= {(r.doc_id, r.text) for r in docs.collect()}
+    got, planned = Counter(r.doc_id for r in rows), {r.doc_id: r for r in plan.collect()}
+    assert all(got[i] - r.copies in ((0, 1) if r.part_words else (0,)) for i, r in planned.items() if i != 7)
+    assert got[7] % 3 == 0
+    for source in ("s0", "s1", "s2"):
+        own = [r for i, r in planned.items() if r.source == source and i != 7]
+        assert abs(sum(got[r.doc_id] * r.size - r.taken for r in own)) < 9
