@@ -32,7 +32,9 @@ DISCOUNTED = 5
 _END = np.uint64(0x5EED)
 _KEYLESS = np.iinfo(np.int64).min
 _SUMS = ["n_tokens", "n_known", "n_unseen", *(f"seen_{r}" for r in range(1, DISCOUNTED + 1))]
-_SUM_KINDS = [np.int64, *[np.uint32] * len(_SUMS), np.float64, np.float64]
+# Sums of logarithms travel as multiples of this: fewer bytes than a double, and the same total in any order.
+_STEP = 2.0**-36
+_SUM_KINDS = [np.int64, *[np.uint32] * len(_SUMS), np.int64, np.int64]
 _TOTALS = Exchange(1, [np.int64])
 
 
@@ -127,7 +129,7 @@ def score(spark: SparkSession, docs: DataFrame, held_out: str, group: int = GROU
         doc, doc_of = np.unique(ids, return_inverse=True)
         sums = [np.bincount(doc_of[x], minlength=len(doc)).astype(np.uint32) for x in (
             slice(None), often > 0, unseen, *(times == r for r in range(1, DISCOUNTED + 1)))]
-        floats = [np.bincount(doc_of, x, len(doc)) for x in (one_more, own)]
+        logs = [np.rint(np.bincount(doc_of, x, len(doc)) / _STEP).astype(np.int64) for x in (one_more, own)]
 
         # What a history leaves to backoff: its pairs by count, and the share of the tokens after it.
         types = pair > 0
@@ -139,7 +141,7 @@ def score(spark: SparkSession, docs: DataFrame, held_out: str, group: int = GROU
                            *(np.sum(pair == r) for r in range(1, DISCOUNTED + 2))], np.int64)
         need = np.flatnonzero(unseen)
         need = need[np.argsort(ids[need], kind="stable")]
-        tables = [("documents", documents.pack(spread(doc), [doc, *sums, *floats])),
+        tables = [("documents", documents.pack(spread(doc), [doc, *sums, *logs])),
                   ("histories", histories.pack(spread(history), [history, after, *small])),
                   ("backoffs", backoffs.pack(spread(before[need]), [before[need], ids[need]])),
                   ("totals", _TOTALS.pack(np.zeros(len(totals), np.int64), [totals]))]
@@ -182,14 +184,15 @@ def score(spark: SparkSession, docs: DataFrame, held_out: str, group: int = GROU
             share += np.where(found, np.bincount(name_of, after)[place], 0)
         doc, doc_of = np.unique(ids, return_inverse=True)
         weights = np.bincount(doc_of, np.log10(left / (1 - share / everything)), len(doc))
-        none = np.zeros(len(doc), np.uint32)
+        weights, none = np.rint(weights / _STEP).astype(np.int64), np.zeros(len(doc), np.uint32)
         return pa.Table.from_batches([documents.pack(
-            spread(doc), [doc, *[none] * len(_SUMS), np.zeros(len(doc)), weights])])
+            spread(doc), [doc, *[none] * len(_SUMS), np.zeros(len(doc), np.int64), weights])])
 
     def finish(table: pa.Table) -> pa.Table:
         ids, *columns = documents.read(table)
         doc, doc_of = np.unique(ids, return_inverse=True)
         n, known, unseen, *seen, one_more, own = (np.bincount(doc_of, x, len(doc)) for x in columns)
+        one_more, own = one_more * _STEP, own * _STEP
         value = own - one_more - unseen * np.log10(everything)
         for r, x in enumerate(seen, 1):
             value += x * np.log10(r * kept[r - 1])
