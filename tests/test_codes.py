@@ -42,3 +42,14 @@ def test_dates_and_money(spark):
     got = [(None if r[0] is None else str(r[0]), None if r[1] is None else str(r[1]))
            for r in df.select(c.yyyymmdd_date(F.col("d")), c.money(F.col("v"))).collect()]
     assert got == [(None, "115.76"), ("2020-02-29", "1000.00"), (None, None), (None, "0.13")]
+
+
+def test_sex_codes_can_be_stored(spark, tmp_path):
+    codes = spark.createDataFrame([("1",), ("3",), ("3",), (None,)], "SEXO string")
+    codes.write.parquet(f"{tmp_path}/admissions_raw.parquet")
+    labels = s.decode_sex_job(spark, str(tmp_path))
+    labels.write.parquet(f"{tmp_path}/labels")
+    stored = labels.sparkSession.read.parquet(f"{tmp_path}/labels")
+    assert stored.columns == ["SEXO", "sexo"]
+    assert {tuple(r) for r in stored.collect()} == {("1", "M"), ("3", "F"), (None, "unknown")}
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
