@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from respira.functions import names
 from respira.operators.archives import STATES, STUDY_YEARS, expected_monthly_archives
+from respira.streaming.files import landed_files
 
 DUE_AFTER_MONTHS = 3
 
@@ -38,14 +39,14 @@ def overdue_archives(landed: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def start_overdue_watch(spark: SparkSession, listing_dir: str, schema, output: str, checkpoint: str,
-                        states=STATES, years=STUDY_YEARS, files_per_batch: int = 1,
+                        states=STATES, years=STUDY_YEARS, files_per_batch: int | None = None,
                         every: str | None = None) -> StreamingQuery:
     """Follow the listing files under ``listing_dir`` and keep the report of overdue archives in ``output``
     current, rewriting it whole with every batch, so a batch repeated after a restart does no harm.
 
     Takes what is there and stops, or with ``every`` (e.g. '10 minutes') keeps running."""
     expected = expected_monthly_archives(spark, states, years)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(listing_dir)
+    stream = landed_files(spark, listing_dir, schema, files_per_batch)
 
     def report(landed: DataFrame, batch_id: int) -> None:
         overdue_archives(landed, expected).coalesce(1).write.mode("overwrite").parquet(output)

@@ -1,3 +1,5 @@
+import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from respira.plans.lake import Sources, lake_partitions
 from respira.streaming.admissions import admissions_by_month, positions_by_month, start_admissions_by_month
 from respira.streaming.archives import start_archive_ingest
+from respira.streaming.overdue import start_overdue_watch
 
 RECORD_SCHEMA = "file_id long, SEQUENCIA long, DT_INTER string, ANO_CMPT string"
 
@@ -116,3 +119,32 @@ def test_archive_stream_decodes_only_new_archives(spark):
     parts = [tuple(r) for r in lake_partitions(spark, run["lake"]).collect()]
     assert parts == [("SIH", "2020", "RDMA2001", 12, 1, 1)]
     assert [r.file_id for r in spark.read.parquet(run["errors"]).select("file_id").collect()] == [11]
+
+
+LISTING_SCHEMA = "file_id long, path string, length long, modification_time timestamp, load_id int"
+
+
+def _batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def _land_listing(spark, folder):
+    """Three listing files, each with one archive."""
+    for n in (1, 2, 3):
+        row = (n, f"/land/2020/RDSP200{n}.dbc", 10, dt.datetime(2020, 6, n), 1)
+        files = spark.createDataFrame([row], LISTING_SCHEMA)
+        files.coalesce(1).write.mode("append").parquet(folder)
+    return files.schema
+
+
+def test_overdue_watch_takes_all_landed_files_in_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    schema = _land_listing(spark, f"{work}/src")
+    reports = []
+    for batches, limit in ((1, {}), (3, {"files_per_batch": 1})):
+        out, ckpt = f"{work}/out-{batches}", f"{work}/ckpt-{batches}"
+        start_overdue_watch(spark, f"{work}/src", schema, out, ckpt, states=("SP",), years=(2020, 2020),
+                            **limit).awaitTermination()
+        assert _batches(ckpt) == batches
+        reports.append(sorted(str(r) for r in spark.read.parquet(out).collect()))
+    assert reports[0] == reports[1]
