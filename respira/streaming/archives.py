@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from respira.operators.audit import file_outcomes
 from respira.plans.lake import Sources, clear_emptied, keep_fields, publish, sources_from_archives
+from respira.streaming.files import landed_files
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, records: Sources | None, lake: str, errors: str,
@@ -50,7 +51,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, records: Sources | None, lake:
 
 def start_archive_ingest(spark: SparkSession, listing_dir: str, schema, records: Sources | None,
                          lake: str, errors: str, checkpoint: str, root: str,
-                         files_per_batch: int = 1, every: str | None = None,
+                         files_per_batch: int | None = None, every: str | None = None,
                          work: str | None = None, read_from: str | None = None) -> StreamingQuery:
     """Process every listing file available under ``listing_dir`` (oldest first) and stop, or
     with ``every`` (e.g. '10 minutes') keep running at that interval. Started again with the same
@@ -61,8 +62,7 @@ def start_archive_ingest(spark: SparkSession, listing_dir: str, schema, records:
     the records from them instead."""
     if records is None and not work:
         raise ValueError("decoding archives needs a work folder")
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(listing_dir))
+    stream = landed_files(spark, listing_dir, schema, files_per_batch)
     return (stream.writeStream
             .foreachBatch(lambda b, i: ingest_batch(b, i, records, lake, errors, root, work, read_from))
             .option("checkpointLocation", checkpoint).trigger(**_trigger(every)).start())

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from respira.operators.bronze import ADMISSION_COLUMNS, GENERIC_COLUMNS
 from respira.plans.lake import Sources, lake_partitions
 from respira.streaming.admissions import admissions_by_month, positions_by_month, start_admissions_by_month
 from respira.streaming.archives import start_archive_ingest
@@ -148,3 +149,16 @@ def test_overdue_watch_takes_all_landed_files_in_one_batch(spark):
         assert _batches(ckpt) == batches
         reports.append(sorted(str(r) for r in spark.read.parquet(out).collect()))
     assert reports[0] == reports[1]
+
+
+def test_archive_stream_takes_all_landed_files_in_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    schema = _land_listing(spark, f"{work}/src")
+    admissions = spark.createDataFrame([(n, 1) for n in (1, 2, 3)], "file_id long, SEQUENCIA long")
+    admissions = admissions.select("*", *[F.lit("1").alias(c) for c in ADMISSION_COLUMNS if c != "SEQUENCIA"])
+    other = spark.createDataFrame([], "file_id long, " + ", ".join(f"{c} string" for c in GENERIC_COLUMNS))
+    sources = Sources(spark.read.parquet(f"{work}/src"), admissions, other)
+    start_archive_ingest(spark, f"{work}/src", schema, sources, f"{work}/lake", f"{work}/errors", f"{work}/ckpt",
+                         "/land").awaitTermination()
+    assert _batches(f"{work}/ckpt") == 1
+    assert sorted(r.file_id for r in lake_partitions(spark, f"{work}/lake").collect()) == [1, 2, 3]
