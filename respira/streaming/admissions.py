@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from respira.functions.cleaning import yyyymmdd_date
 from respira.operators.silver import STUDY_END, STUDY_START
+from respira.streaming.files import landed_files
 
 
 def positions_by_month(records: DataFrame, start: dt.date = STUDY_START,
@@ -40,13 +41,12 @@ def admissions_by_month(positions: DataFrame, current_files: DataFrame) -> DataF
 
 
 def start_admissions_by_month(spark: SparkSession, source_dir: str, schema, current_files: DataFrame,
-                              output: str, checkpoint: str, files_per_batch: int = 1,
+                              output: str, checkpoint: str, files_per_batch: int | None = None,
                               every: str | None = None) -> StreamingQuery:
     """Process every record file available under ``source_dir`` and stop, or with ``every``
     (e.g. '10 minutes') keep running and pick up new files at that interval. Started again with
     the same checkpoint, it continues with files that arrived since."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+    stream = landed_files(spark, source_dir, schema, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         admissions_by_month(batch, current_files).write.mode("overwrite").parquet(output)

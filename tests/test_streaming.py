@@ -162,3 +162,15 @@ def test_archive_stream_takes_all_landed_files_in_one_batch(spark):
                          "/land").awaitTermination()
     assert _batches(f"{work}/ckpt") == 1
     assert sorted(r.file_id for r in lake_partitions(spark, f"{work}/lake").collect()) == [1, 2, 3]
+
+
+def test_month_counts_take_all_landed_files_in_one_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    for n in (1, 2, 3):
+        records = spark.createDataFrame([(n, 1, "20200105", "2020")], RECORD_SCHEMA)
+        records.coalesce(1).write.mode("append").parquet(f"{work}/src")
+    current = spark.createDataFrame([(1,), (2,), (3,)], "file_id long")
+    start_admissions_by_month(spark, f"{work}/src", records.schema, current, f"{work}/out",
+                              f"{work}/ckpt").awaitTermination()
+    assert _batches(f"{work}/ckpt") == 1
+    assert [tuple(r) for r in spark.read.parquet(f"{work}/out").collect()] == [(2020, 1, 3)]
