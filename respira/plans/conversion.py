@@ -22,7 +22,7 @@ from respira.functions.cleaning import NUMBER_PATTERN
 from respira.operators import gold, metrics
 from respira.operators.bronze import (ADMISSION_COLUMNS, AMOUNT_COLUMNS, COUNT_COLUMNS, standardize)
 from respira.operators.silver import read_silver, silver_admissions, study_admissions, write_silver
-from respira.session import new_output_dir
+from respira.session import new_output_dir, small_splits
 from respira.sources import dbc
 from respira.sources.archives import archive_records, decoded_rows, failed_archives, spread
 from respira.sources.landing import filesystem_for
@@ -151,8 +151,9 @@ def study_from_archives(spark: SparkSession, archives: DataFrame, municipalities
     decoded = spark.read.parquet(f"{target}/decoded")
     failed = failed_archives(decoded)
     rows = decoded_rows(decoded, [c for c in ADMISSION_COLUMNS if c not in ("SEQUENCIA", "ARQUIVO_ORIGEM")])
-    (standardize(rows.drop("path").withColumnRenamed("record_no", "SEQUENCIA"))
-     .write.partitionBy("file_id").parquet(f"{target}/bronze"))
+    with small_splits(spark):
+        (standardize(rows.drop("path").withColumnRenamed("record_no", "SEQUENCIA"))
+         .write.partitionBy("file_id").parquet(f"{target}/bronze"))
     schema = ", ".join(f"{c} {'bigint' if c == 'SEQUENCIA' else 'string'}" for c in ADMISSION_COLUMNS)
     bronze = spark.read.schema(schema + ", file_id bigint").parquet(f"{target}/bronze")
     (admissions.select("file_id", "path").join(bronze.groupBy("file_id").agg(F.count("*").alias("records")),

@@ -68,3 +68,32 @@ def test_profile_drop_set_equals_own_pass(spark, request, which):
         from_profile = b.bronze_admissions(raw.join(ids, "file_id", "left_semi"), files, "/mnt/landing/dbc",
                                            audit.batch_null_columns(profile, ids))
         assert own.columns == from_profile.columns
+
+
+def test_tasks_that_write_archives_read_little(spark):
+    """Opening a file counts as 4 MB, so 128 files on 8 cores are dealt in 64 MB unless a task is held to 32."""
+    source, target = b.new_output_dir(spark, "many-files"), b.new_output_dir(spark, "bronze")
+    spark.range(0, 1280, 1, 128).selectExpr(
+        "id", "'SIH' as system", "'2020' as dir_year", "'RDMA2001' as source_stem").write.parquet(source)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = spark.read.parquet(source)
+    b.write_partitioned(rows, target)
+    written = spark.read.parquet(target)
+    assert written.count() == 1280
+    # Each task writes a file of its own.
+    assert len(written.inputFiles()) >= 16
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+@pytest.mark.parametrize("limit,used", [("128m", 32 << 20), ("134217728b", 32 << 20), ("1GB", 32 << 20), ("16MB", 16 << 20),
+                                        ("65536", 65536)])
+def test_a_lower_split_limit_stays(spark, limit, used):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, limit)
+    try:
+        with b.small_splits(spark):
+            assert spark.conf.get(setting) == str(used)
+        assert spark.conf.get(setting) == limit
+    finally:
+        spark.conf.set(setting, before)
