@@ -9,6 +9,7 @@ fact keeps one row per Silver admission; its joins are to the bounded municipali
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,13 +142,14 @@ def write_star_schema(tables: dict, target: str) -> dict:
 
 
 def orphan_keys(fact: DataFrame, dimensions: dict) -> DataFrame:
-    """Fact keys that match no dimension row, one row per (dimension, key value)."""
-    out = None
-    for name, key in DIMENSION_KEYS.items():
-        missing = (fact.select(key).distinct().join(dimensions[name].select(key), key, "left_anti")
-                   .select(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key")))
-        out = missing if out is None else out.unionByName(missing)
-    return out
+    """Fact keys that match no dimension row, one row per (dimension, key value). All keys are taken
+    from one scan of the fact."""
+    used = (fact.select(*[F.col(key).cast("string").alias(name) for name, key in DIMENSION_KEYS.items()])
+            .unpivot([], list(DIMENSION_KEYS), "dimension", "key").distinct())
+    known = reduce(DataFrame.unionByName, [
+        dimensions[name].select(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("key"))
+        for name, key in DIMENSION_KEYS.items()])
+    return used.join(known, ["dimension", "key"], "left_anti")
 
 
 def gate_report(tables: dict) -> DataFrame:

@@ -143,10 +143,11 @@ def _write_batch(spark, arrived, archive_files, admissions_raw, municipalities,
     write_silver(silver_admissions(current, SILVER_COLUMNS[2:]), folder["silver"])
     silver = spark.read.schema(SILVER).parquet(folder["silver"])
     fact = _stored(gold.fato_internacao_hospitalar(silver, municipalities), folder[gold.FACT_TABLE])
-    _stored(member_counts(fact), folder["members"])
+    members = _stored(member_counts(fact), folder["members"])
     filled = standardize(records).groupBy("file_id").agg(F.array_compact(F.array(
         *[F.when(F.count(c) > 0, F.lit(c)) for c in ADMISSION_COLUMNS])).alias("columns"))
-    rows = fact.groupBy("file_id").agg(F.count("*").alias("rows"))
+    # Every fact row counts once under each key column, so the fact needn't be read again.
+    rows = members.filter(F.col("column_name") == COUNTED_KEYS[0]).groupBy("file_id").agg(F.sum("rows").alias("rows"))
     return (arrived.join(rows, "file_id").join(filled, "file_id")
             .select("path", "file_id", F.lit(name).alias("refresh"), "rows", "columns"))
 

@@ -56,3 +56,20 @@ def test_gate_counts_planted_faults(spark, sf001):
     assert report[("not_null", g.FACT_TABLE, "icd_code")] == expected_nulls > 0
     with pytest.raises(QualityGateError):
         enforce(g.gate_report(tables))
+
+
+def test_orphan_keys_come_from_one_scan_of_the_fact(spark, tmp_path):
+    columns = list(g.DIMENSION_KEYS.values())
+    known = (20200101, "210005", "J189", "0301", "0-4|M")
+    # A row that matches, twice; one that matches nowhere; one without keys.
+    rows = [known, known, (-5, "x", "x", "x", " "), (None,) * 5]
+    schema = ", ".join(f"{c} {'int' if c == 'date_key' else 'string'}" for c in columns)
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/fact")
+    members = spark.createDataFrame([known, (None,) * 5], schema)
+    orphans = g.orphan_keys(spark.read.parquet(f"{tmp_path}/fact"),
+                            {name: members.select(key) for name, key in g.DIMENSION_KEYS.items()})
+    # A missing key matches nothing, not even a dimension row without one.
+    keys = dict(zip(g.DIMENSION_KEYS, ("-5", "x", "x", "x", " ")))
+    assert {tuple(r) for r in orphans.collect()} == {*keys.items(), *((name, None) for name in keys)}
+    assert orphans.count() == 10
+    assert orphans._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1

@@ -94,3 +94,13 @@ def test_empty_tables(spark, sf001):
     lake = tempfile.mkdtemp(prefix="layers-")
     assert incremental.refresh(spark, files.limit(0), records, places, lake).isEmpty()
     assert all(incremental.tables(spark, lake)[n].isEmpty() for n in ("bronze", "silver", "fato_internacao_hospitalar"))
+
+
+def test_rows_of_an_archive_are_the_member_counts_of_one_key(spark):
+    # Made-up fact rows, some without codes and one twice.
+    fact = spark.createDataFrame([(1, "J189", "03"), (1, "J189", "03"), (1, None, "04"), (2, None, None)],
+                                 "file_id long, icd_code string, procedure_code string")
+    counts = incremental.member_counts(fact)
+    for column in incremental.COUNTED_KEYS:
+        per_file = counts.filter(F.col("column_name") == column).groupBy("file_id").agg(F.sum("rows"))
+        assert rows(per_file) == [(1, 3), (2, 1)]
