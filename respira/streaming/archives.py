@@ -39,10 +39,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, records: Sources | None, lake:
                              root).persist()
     ok_ids = outcomes.filter(F.col("converted")).select("file_id")
     publish(sources.restricted_to(ok_ids), lake, root)
-    clear_emptied(spark, outcomes.filter(~F.col("converted")), lake)
+    emptied = outcomes.filter(~F.col("converted"))
+    # Only the year folders of emptied archives are searched for their earlier rows, not the whole lake.
+    years = [r.dir_year for r in emptied.select("dir_year").distinct().collect()]
+    clear_emptied(spark, emptied, lake, years)
     if records is None:
         keep_fields(spark, f"{work}/batch-{batch_id}", lake)
-    (outcomes.filter(~F.col("converted"))
+    (emptied
      .select("file_id", "path", "error", F.lit(batch_id).alias("batch_id"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(errors))

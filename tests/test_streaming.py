@@ -174,3 +174,28 @@ def test_month_counts_take_all_landed_files_in_one_batch(spark):
                               f"{work}/ckpt").awaitTermination()
     assert _batches(f"{work}/ckpt") == 1
     assert [tuple(r) for r in spark.read.parquet(f"{work}/out").collect()] == [(2020, 1, 3)]
+
+
+def test_emptied_archives_are_looked_for_in_their_year_folders(spark, tmp_path, monkeypatch):
+    from respira.plans import lake as plans
+    from respira.streaming.archives import ingest_batch
+
+    # Made-up records: one comes twice, one has no archive and one no text.
+    admissions = spark.createDataFrame(
+        [(1, 1, "20200101", "A.dbc"), (1, 1, "20200101", "A.dbc"), (2, 1, None, "B.dbc"), (None, 1, None, None)],
+        "file_id long, SEQUENCIA long, DT_INTER string, ARQUIVO_ORIGEM string")
+    other = spark.createDataFrame([], "file_id long, REGISTRO long, UF string, ANO string, MES string, "
+                                      "CODIGO string, VALOR string, ARQUIVO_ORIGEM string")
+    searched, read = [], plans._lake_rows
+    monkeypatch.setattr(plans, "_lake_rows", lambda spark, lake, years=None, *a: searched.append(years) or read(
+        spark, lake, years, *a))
+
+    def land(number, *files):
+        batch = spark.createDataFrame(files, "file_id long, path string, length long, load_id long")
+        ingest_batch(batch.withColumn("modification_time", F.current_timestamp()), number,
+                     Sources(batch, admissions, other), f"{tmp_path}/lake", f"{tmp_path}/errors", "/l")
+        return sorted((r.source_stem, r.records) for r in lake_partitions(spark, f"{tmp_path}/lake").collect())
+
+    assert land(0, (1, "/l/2020/A.dbc", 9, 1), (2, "/l/2021/B.dbc", 9, 1), (None, None, None, None)) == [("A", 2), ("B", 1)]
+    assert land(1, (3, "/l/2020/A.dbc", 0, 2)) == [("B", 1)]
+    assert searched == [[], ["2020"]]
